@@ -19,9 +19,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.columns import FEATURE_TABLE_COLUMNS
+from gridcast.columns import FEATURES, H, S, TARGET
+from gridcast.models import forest, group_forest
 from gridcast.operators import align, analytics, cleaning, quality, reshape, rollup, scope, selection
-from gridcast.plans.params import Span, resolve_span
+from gridcast.plans.params import Span, default_validation_start, resolve_span
 from gridcast.session import fresh_dir
 from gridcast.sources import feeds as loaders
 from gridcast.sources.tables import GridFeeds, load_grid_feeds, table_path
@@ -402,3 +403,151 @@ def actuals_coverage_gaps(spark: SparkSession, source_dir: str, start=None, end=
     return quality.actuals_coverage_gaps(
         _totals(spark, source_dir, hours=span.hours), _metadata(spark, source_dir), span.start, span.end
     )
+
+
+# ---------------------------------------------------------------- forecasting
+
+
+def _model_split(spark, source_dir, span: Span, names=None) -> DataFrame:
+    """Complete rows of the chronological split: the rows a forest is fitted and tested on."""
+    table = _feature_table(spark, source_dir, span, windowed=True, names=names)
+    return cleaning.complete_rows(cleaning.train_test_split(table, span.start, span.cutoff, span.end))
+
+
+def _save(model, path: str) -> None:
+    model.write().overwrite().save(path)
+
+
+def train_forest(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    num_trees: int = forest.DEFAULT_TREES,
+    seed: int = forest.DEFAULT_SEED,
+    model_output: str | None = None,
+) -> DataFrame:
+    """Fit the pooled forest on training hours, save it, and score the test hours."""
+    span = _span(spark, source_dir, start, end, cutoff)
+    rows = _model_split(spark, source_dir, span).persist()
+    train = rows.where(F.col("split") == "train")
+    model = forest.fit_forest(train, forest.ForestSpec(num_trees=num_trees, seed=seed))
+    _save(model, model_output or fresh_dir(spark, "forest_model"))
+    test = rows.where(F.col("split") == "test")
+    return forest.forecast(model, test).select(H, S, TARGET, "prediction")
+
+
+def forecast_generation(spark: SparkSession, source_dir: str, start=None, cutoff=None, end=None) -> DataFrame:
+    """Predicted total per substation and test hour from a forest fitted on the training hours."""
+    return train_forest(spark, source_dir, start, cutoff, end).select(H, S, "prediction")
+
+
+def grid_search_forest(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    validation_start=None,
+    model_output: str | None = None,
+) -> DataFrame:
+    """Chronological grid search over forest size and depth; the chosen point is refitted and saved."""
+    span = _span(spark, source_dir, start, end, cutoff)
+    vs = default_validation_start(span.start, span.cutoff) if validation_start is None else validation_start
+    train = _model_split(spark, source_dir, span).where(F.col("split") == "train")
+    table, model = forest.grid_search(train, vs)
+    _save(model, model_output or fresh_dir(spark, "forest_model"))
+    return table
+
+
+def training_run(
+    spark: SparkSession,
+    source_dir: str,
+    names: Iterable[str] | None = None,
+    start=None,
+    cutoff=None,
+    end=None,
+    band: float = 1.0,
+    model_output: str | None = None,
+    report_output: str | None = None,
+) -> DataFrame:
+    """The training job: scope, build features, clean, split, fit, save, report test error.
+
+    Rows are the named substations' feature rows minus exclusion periods, with
+    the zero band applied and incomplete or zero-total rows dropped. The report
+    gives per substation the test rows, the model's RMSE and the RMSE of
+    predicting the pooled mean training total; it is written to
+    ``report_output`` and returned from there.
+    """
+    span = _span(spark, source_dir, start, end, cutoff)
+    table = _feature_table(spark, source_dir, span, windowed=True, names=names)
+    periods = loaders.load_exclusion_periods(spark, _path(source_dir, "exclusion_periods"))
+    rows = cleaning.apply_zero_band(cleaning.exclude_periods(table, periods), band)
+    rows = cleaning.train_test_split(cleaning.model_rows(rows), span.start, span.cutoff, span.end).persist()
+    try:
+        train = rows.where(F.col("split") == "train")
+        model = forest.fit_forest(train)
+        _save(model, model_output or fresh_dir(spark, "forest_model"))
+        mean_train = train.agg(F.avg(TARGET)).first()[0]
+        scored = forest.forecast(model, rows.where(F.col("split") == "test"))
+        report = scored.groupBy(S).agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.sqrt(F.avg((F.col("prediction") - F.col(TARGET)) ** 2)).alias("rmse"),
+            F.sqrt(F.avg((F.lit(mean_train) - F.col(TARGET)) ** 2)).alias("baseline_rmse"),
+        )
+        report_output = report_output or fresh_dir(spark, "training_report")
+        report.write.mode("overwrite").parquet(report_output)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(report_output)
+
+
+def forecast_run(
+    spark: SparkSession,
+    source_dir: str,
+    model_path: str,
+    window_from=None,
+    window_to=None,
+    output: str | None = None,
+) -> DataFrame:
+    """The forecast job: load a saved forest, build features for ``[window_from, window_to]``, write predictions.
+
+    The window defaults to the test hours (cutoff to end). Rows missing any
+    model input are not scored.
+    """
+    from pyspark.ml import PipelineModel
+
+    span = _span(spark, source_dir)
+    lo = span.cutoff if window_from is None else window_from
+    hi = span.end if window_to is None else window_to
+    window = resolve_span(None, lo, hi)
+    table = _feature_table(spark, source_dir, window, windowed=True)
+    rows = table.where(_complete_inputs())
+    predictions = forest.forecast(PipelineModel.load(model_path), rows).select(H, S, "prediction")
+    output = output or fresh_dir(spark, "forecasts")
+    predictions.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def _complete_inputs():
+    cond = F.col(S).isNotNull()
+    for f in FEATURES:
+        cond = cond & F.col(f).isNotNull() & ~F.isnan(f)
+    return cond
+
+
+def per_substation_models(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    model_output: str | None = None,
+) -> DataFrame:
+    """One forest per substation in one job; models are stored keyed by substation."""
+    span = _span(spark, source_dir, start, end, cutoff)
+    results = group_forest.per_substation_forests(_model_split(spark, source_dir, span))
+    model_output = model_output or fresh_dir(spark, "substation_models")
+    results.write.mode("overwrite").parquet(model_output)
+    return spark.read.parquet(model_output).drop("model")
