@@ -67,3 +67,23 @@ def hours_between(start: dt.datetime, end: dt.datetime) -> float:
 def whole_hours_fraction(start: dt.datetime, end: dt.datetime, fraction: float) -> dt.datetime:
     """``start`` plus ``floor(fraction * hours(start, end))`` hours."""
     return start + dt.timedelta(hours=math.floor(fraction * hours_between(start, end)))
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """The wall-clock time read as UTC, as a ``TIMESTAMP`` (for event-time watermarks).
+
+    Hour windows over the result align with wall-clock hours, whatever the
+    session time zone.
+    """
+    if not isinstance(ts, str):
+        raise TypeError("pass the column name")
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{ts}`)"))
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    secs = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)

@@ -92,7 +92,7 @@ def substation_prices(nodal_prices: DataFrame, metadata: DataFrame, names=None)
         .distinct()
     )
     rows = nodal_prices.where(F.col(H).isNotNull()).select(H, "ResourceNode", nan_to_null("lmp").alias("lmp"))
-    pairs = rows.join(broadcast_if_bounded(node_map), "ResourceNode")
+    pairs = rows.join(broadcast_if_bounded(node_map, source=metadata), "ResourceNode")
     return pairs.groupBy(H, S).agg(F.avg("lmp").alias("lmp"))
 
 
@@ -117,13 +117,13 @@ def zone_map(metadata: DataFrame) -> DataFrame:
 
 def attach_zone(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """Pair rows with every zone of their substation; null zone when it has none."""
-    return rows.join(broadcast_if_bounded(zone_map(metadata)), S, "left").select(*rows.columns, "zone")
+    return rows.join(broadcast_if_bounded(zone_map(metadata), source=metadata), S, "left").select(*rows.columns, "zone")
 
 
 def attach_zonal(rows: DataFrame, zonal: DataFrame, value: str) -> DataFrame:
     """Pair rows with every zonal row of equal ``(zone, ts_hour_floor)``."""
     z = zonal.where(F.col("zone").isNotNull()).select("zone", H, nan_to_null(value).alias(value))
-    return rows.join(broadcast_if_bounded(z), ["zone", H], "left").select(*rows.columns, value)
+    return rows.join(broadcast_if_bounded(z, source=zonal), ["zone", H], "left").select(*rows.columns, value)
 
 
 def zonal_demand_attached(totals: DataFrame, metadata: DataFrame, zonal_demand: DataFrame) -> DataFrame:

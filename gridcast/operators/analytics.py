@@ -64,7 +64,7 @@ def negative_price_generation(totals: DataFrame, prices: DataFrame) -> DataFrame
 def capacity_factor_daily(totals: DataFrame, profile: DataFrame) -> DataFrame:
     """Daily energy over 24 hours of installed capacity, per substation."""
     daily = totals.groupBy(S, F.to_date(H).alias("day")).agg(F.sum(TARGET).alias("energy"))
-    caps = broadcast_if_bounded(profile.select(S, F.col("total_capacity").alias("capacity")))
+    caps = broadcast_if_bounded(profile.select(S, F.col("total_capacity").alias("capacity")), source=profile)
     cap = F.col("capacity")
     return daily.join(caps, S, "left").select(
         S, "day", "energy", "capacity",
@@ -81,7 +81,8 @@ def daily_energy_by_zone_fuel(readings: DataFrame, metadata: DataFrame) -> DataF
     mapping = broadcast_if_bounded(
         metadata.where(F.col("BidMapping").isNotNull() & F.col("zone").isNotNull() & F.col("fuel_type").isNotNull())
         .select("BidMapping", "zone", F.upper("fuel_type").alias("fuel_type"))
-        .distinct()
+        .distinct(),
+        source=metadata,
     )
     fine = (
         readings.where(F.col("BidMapping").isNotNull())

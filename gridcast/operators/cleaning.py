@@ -101,7 +101,9 @@ def standardize_features(
             F.min(f).alias(f"_lo_{f}"),
             F.max(f).alias(f"_hi_{f}"),
         ]
-    stats = broadcast_if_bounded(train.groupBy(*by).agg(*aggs))
+    # One row per group, needed in full before any row is scaled: computed
+    # once, kept for the size check and the join.
+    stats = broadcast_if_bounded(train.groupBy(*by).agg(*aggs).persist())
     joined = split_rows.join(stats, by, "left")
     out = []
     for c in split_rows.columns:

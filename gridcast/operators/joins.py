@@ -11,8 +11,9 @@ at most ``max_rows`` rows; beyond that the join falls back to a shuffle join.
 
 from __future__ import annotations
 
-from functools import reduce
+import weakref
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them.
+
+    The answer is remembered for the DataFrame object, so dimensions derived
+    from one loaded table share a single check.
+    """
+    seen = _checked.setdefault(df, {})
+    if max_rows not in seen:
+        seen[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return seen[max_rows]
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, source: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no.
+    ``source`` is a table that ``df`` is derived from by filters, projections
+    or de-duplication, so that ``df`` has no more rows than it; the bound is
+    then proven once on the source, without computing ``df``.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bounded = has_at_most(source if source is not None else df, max_rows)
+    return F.broadcast(df) if bounded else df
 
 
 def join_on(

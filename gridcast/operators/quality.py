@@ -43,7 +43,7 @@ def feed_quality_summary(raw_feeds: dict[str, tuple[DataFrame, str]]) -> DataFra
 
 def unmapped_reading_rows(raw_readings: DataFrame, metadata: DataFrame) -> DataFrame:
     """Readings whose bid mapping no metadata row has (null equals null), unchanged."""
-    known = broadcast_if_bounded(metadata.select("BidMapping").distinct())
+    known = broadcast_if_bounded(metadata.select("BidMapping").distinct(), source=metadata)
     return join_on(raw_readings, known, ["BidMapping"], "left_anti")
 
 

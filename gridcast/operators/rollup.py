@@ -35,7 +35,7 @@ def distinct_bid_mappings(metadata: DataFrame) -> DataFrame:
 
 def actuals_with_mapping(readings: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each reading once per matching mapping, or once with null node and substation."""
-    maps = broadcast_if_bounded(distinct_bid_mappings(metadata))
+    maps = broadcast_if_bounded(distinct_bid_mappings(metadata), source=metadata)
     rows = readings.select("meter_id", H, "BidMapping", nan_to_null("actual").alias("actual"))
     return join_on(rows, maps, ["BidMapping"], "left").select(
         "meter_id", H, "BidMapping", "actual", "ResourceNode", S
@@ -58,7 +58,7 @@ def rollup_to_substations(
     maps = distinct_bid_mappings(metadata).where(F.col(S).isNotNull()).select(key, S)
     pairs = join_on(
         rows.where(F.col(H).isNotNull()).select(H, key, measure),
-        broadcast_if_bounded(maps),
+        broadcast_if_bounded(maps, source=metadata),
         [key],
         "inner",
     )
@@ -86,7 +86,7 @@ def report_substation_totals(hourly_reports: DataFrame, metadata: DataFrame) ->
 
 def renew_with_metadata(renew: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each forecast once per metadata listing of its unit (no deduplication)."""
-    meta = broadcast_if_bounded(metadata)
+    meta = broadcast_if_bounded(metadata, source=metadata)
     rows = renew.select(H, "unit_id", nan_to_null("renew_forecast").alias("renew_forecast"))
     return join_on(rows, meta, ["unit_id"], "left").select(
         H, "unit_id", "renew_forecast", "BidMapping", "ResourceNode", S,
@@ -96,7 +96,7 @@ def renew_with_metadata(renew: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def substation_renew_totals(renew: DataFrame, metadata: DataFrame) -> DataFrame:
     """Hourly renewable forecast per substation over every metadata listing of each unit."""
-    meta = broadcast_if_bounded(metadata.where(F.col(S).isNotNull()).select("unit_id", S))
+    meta = broadcast_if_bounded(metadata.where(F.col(S).isNotNull()).select("unit_id", S), source=metadata)
     pairs = join_on(renew.where(F.col(H).isNotNull()).select(H, "unit_id", "renew_forecast"),
                     meta, ["unit_id"], "inner")
     return pairs.groupBy(H, S).agg(_sum_or_zero("renew_forecast").alias(RENEW_TOTAL))

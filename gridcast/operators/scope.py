@@ -39,19 +39,19 @@ def _meter_columns(readings: DataFrame) -> DataFrame:
 
 def scoped_actuals(readings: DataFrame, metadata: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Readings whose bid mapping belongs to a selected substation (null equals null)."""
-    keys = broadcast_if_bounded(select_substations(metadata, names).select("BidMapping").distinct())
+    keys = broadcast_if_bounded(select_substations(metadata, names).select("BidMapping").distinct(), source=metadata)
     return join_on(_meter_columns(readings), keys, ["BidMapping"], "left_semi")
 
 
 def scoped_renew_forecasts(renew: DataFrame, metadata: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Forecasts of the units at selected substations."""
-    keys = broadcast_if_bounded(select_substations(metadata, names).select("unit_id").distinct())
+    keys = broadcast_if_bounded(select_substations(metadata, names).select("unit_id").distinct(), source=metadata)
     rows = renew.select(H, "unit_id", nan_to_null("renew_forecast").alias("renew_forecast"))
     return join_on(rows, keys, ["unit_id"], "left_semi")
 
 
 def scoped_voltages(voltages: DataFrame, metadata: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Voltage readings whose station name equals, as stored, a selected substation's."""
-    keys = broadcast_if_bounded(select_substations(metadata, names).select(S).distinct())
+    keys = broadcast_if_bounded(select_substations(metadata, names).select(S).distinct(), source=metadata)
     rows = voltages.select(H, S, nan_to_null("voltage").alias("voltage"))
     return join_on(rows, keys, [S], "left_semi")

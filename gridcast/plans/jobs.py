@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridcast.columns import FEATURES, H, S, TARGET
 from gridcast.models import forest, group_forest
-from gridcast.operators import align, analytics, cleaning, quality, reshape, rollup, scope, selection
+from gridcast.operators import align, analytics, cleaning, merge, quality, reshape, rollup, scope, selection
 from gridcast.plans.params import Span, default_validation_start, resolve_span
 from gridcast.session import fresh_dir
 from gridcast.sources import feeds as loaders
@@ -551,3 +551,36 @@ def per_substation_models(
     model_output = model_output or fresh_dir(spark, "substation_models")
     results.write.mode("overwrite").parquet(model_output)
     return spark.read.parquet(model_output).drop("model")
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def refresh_feature_window(
+    spark: SparkSession,
+    source_dir: str,
+    stored_path: str,
+    window_from,
+    window_to,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Recompute the stored feature table's hours in ``[window_from, window_to]`` from the current feeds.
+
+    Hours outside the window are left untouched and a rerun leaves the same
+    table. Only the feeds' rows inside the window are read (pushed-down
+    filters), and only the day partitions overlapping it are rewritten.
+    """
+    span = _span(spark, source_dir, start, end)
+    window = resolve_span(None, window_from, window_to)
+    feeds = load_grid_feeds(spark, source_dir, hours=window.hours)
+    fresh = align.substation_feature_table(feeds, span.start, span.end)
+    merge.replace_hours(spark, stored_path, fresh, window.start, window.end)
+    return merge.read_feature_table(spark, stored_path)
+
+
+def merge_meter_batch(spark: SparkSession, table_path: str, batch_paths: Iterable[str]) -> DataFrame:
+    """Merge meter reading files into the current-readings table (latest arrival per meter and interval)."""
+    batch = spark.read.parquet(*list(batch_paths))
+    merge.upsert_latest_readings(spark, table_path, batch)
+    return merge.current_readings(spark, table_path)

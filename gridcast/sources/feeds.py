@@ -151,15 +151,14 @@ def _reader(spark: SparkSession, fmt: str):
 
 def _read_groups(spark: SparkSession, paths: Sequence[str], fmt: str | None) -> list[tuple[list[str], DataFrame]]:
     """Read each path's layout and group paths with identical layouts."""
-    groups: dict[tuple, list[str]] = {}
+    groups: dict[tuple, tuple] = {}
     for p in paths:
         f = _format_of(p, fmt)
-        cols = tuple(_reader(spark, f).load(p).schema.fieldNames())
-        groups.setdefault((f, cols), []).append(p)
-    out = []
-    for (f, cols), ps in groups.items():
-        out.append((list(cols), _reader(spark, f).load(ps)))
-    return out
+        schema = _reader(spark, f).load(p).schema
+        key = (f, tuple(schema.fieldNames()))
+        groups.setdefault(key, (schema, []))[1].append(p)
+    # Paths of one layout are read together with the layout already found.
+    return [(list(cols), _reader(spark, f).schema(schema).load(ps)) for (f, cols), (schema, ps) in groups.items()]
 
 
 def _hour_window(ts: Column, hours: tuple | None) -> Column | None:
