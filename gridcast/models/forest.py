@@ -59,6 +59,28 @@ def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineMod
     return forest_pipeline(spec, n_subs).fit(train)
 
 
+def train_model(
+    df: DataFrame,
+    drop_cols: Sequence[str] | None = None,
+    actual_col: str = TARGET,
+    spec: ForestSpec = ForestSpec(),
+) -> PipelineModel:
+    """Fit the forest of ``actual_col`` on every other numeric column minus ``drop_cols``.
+
+    Rows with any missing column are dropped first; the substation, when
+    present, is a categorical input.
+    """
+    from gridcast.operators.cleaning import complete_rows
+    from gridcast.operators.selection import numeric_columns
+
+    drop = set(drop_cols or ())
+    feats = tuple(c for c in numeric_columns(df, exclude=[actual_col, *drop]) if c != "_sub_idx")
+    rows = complete_rows(df.drop(*drop))
+    if S not in rows.columns:
+        rows = rows.withColumn(S, F.lit(""))
+    return fit_forest(rows, ForestSpec(spec.num_trees, spec.max_depth, spec.seed, feats, actual_col))
+
+
 def forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score rows with a fitted pipeline: their columns plus ``prediction``."""
     return model.transform(rows).drop("_sub_idx", "_features")

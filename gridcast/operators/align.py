@@ -17,6 +17,7 @@ task from ``spark.range``/``sequence`` and never pass through the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +97,19 @@ def substation_prices(nodal_prices: DataFrame, metadata: DataFrame, names=None)
     return pairs.groupBy(H, S).agg(F.avg("lmp").alias("lmp"))
 
 
-def features_with_prices(with_voltages: DataFrame, prices: DataFrame) -> DataFrame:
-    """Full outer join on ``(ts_hour_floor, Substation)``; keys come from whichever side has them.
+def features_with_prices(with_voltages: DataFrame, prices: DataFrame, on: Sequence[str] = (H, S)) -> DataFrame:
+    """Full outer join of feature rows and prices; keys come from whichever side has them.
 
-    Neither side has null keys (totals and prices drop unmapped rows), so the
-    plain equi-join is the null-safe one here.
+    ``on`` is the hour and substation for fleet-wide prices. A price series of
+    a single substation (no ``Substation`` column) joins on the hour alone;
+    joining per-substation prices on the hour alone would pair every
+    substation with every other one's price. Neither side has null keys
+    (totals and prices drop unmapped rows), so the plain equi-join is the
+    null-safe one here.
     """
-    return with_voltages.join(prices, [H, S], "full").select(H, S, TARGET, "voltage", "lmp")
+    on = list(on)
+    rest = [c for c in prices.columns if c not in on]
+    return with_voltages.join(prices, on, "full").select(*on, *[c for c in with_voltages.columns if c not in on], *rest)
 
 
 def features_with_renew(rows: DataFrame, renew_totals: DataFrame) -> DataFrame:

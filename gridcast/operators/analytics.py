@@ -162,3 +162,41 @@ def approx_meters_per_mapping_daily(readings: DataFrame, lg_config_k: int = 14)
             F.round(F.hll_sketch_estimate(F.hll_sketch_agg("meter_id", lg_config_k))).cast("bigint").alias("meters"),
         )
     )
+
+
+def voltage_hourly_mean(voltages: DataFrame) -> DataFrame:
+    """One voltage per substation-hour: the mean of its snapshots, dropouts (0.0) and missing excluded.
+
+    ``snapshots`` counts every reading of the hour; ``voltage`` is null when no
+    usable snapshot remains. Joining this instead of the raw snapshots keeps one
+    feature row per substation-hour.
+    """
+    v = nan_to_null("voltage")
+    usable = F.when(v != 0.0, v)
+    return voltages.groupBy(H, S).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg(usable).alias("voltage"),
+    )
+
+
+def zone_share_daily(totals: DataFrame, metadata: DataFrame, zonal_demand: DataFrame) -> DataFrame:
+    """Daily metered energy of each substation as a share of its load zone's daily demand.
+
+    A substation listed in two zones gets a row per zone; days without demand
+    data have a null share.
+    """
+    from gridcast.operators.align import zone_map
+
+    daily = totals.groupBy(S, F.to_date(H).alias("day")).agg(F.sum(TARGET).alias("energy"))
+    zones = broadcast_if_bounded(zone_map(metadata), source=metadata)
+    demand = (
+        zonal_demand.where(F.col("zone").isNotNull())
+        .groupBy("zone", F.to_date(H).alias("day"))
+        .agg(F.sum(nan_to_null("zonal_demand")).alias("zone_demand"))
+    )
+    rows = daily.join(zones, S, "inner").join(demand, ["zone", "day"], "left")
+    d = F.col("zone_demand")
+    return rows.select(
+        S, "zone", "day", "energy", "zone_demand",
+        F.when(d.isNotNull() & (d != 0), F.col("energy") / d).alias("share"),
+    )

@@ -30,6 +30,19 @@ def nonzero_actual_rows(df: DataFrame, column: str = TARGET) -> DataFrame:
     return df.where(~F.col(column).eqNullSafe(F.lit(0.0)))
 
 
+def drop_time_key(df: DataFrame) -> DataFrame:
+    """Drop ``ts_hour_floor``, or an ``index`` column when there is no hour key.
+
+    With both present only the hour key goes: ``index`` then stays a
+    candidate feature, as it did in the original analysis.
+    """
+    if H in df.columns:
+        return df.drop(H)
+    if "index" in df.columns:
+        return df.drop("index")
+    return df
+
+
 def model_rows(df: DataFrame, column: str = TARGET) -> DataFrame:
     """Complete rows with a non-zero total: the rows correlation and fitting use."""
     return nonzero_actual_rows(complete_rows(df), column)

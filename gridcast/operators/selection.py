@@ -16,9 +16,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from gridcast.columns import FEATURES, S, TARGET
-from gridcast.operators.cleaning import model_rows
+from gridcast.operators.cleaning import drop_time_key, model_rows
 
 # Correlations equal after rounding to this many decimals are ties.
 TIE_DECIMALS = 12
@@ -138,3 +139,26 @@ def correlation_matrix(
 def correlation_matrix_by_substation(feature_table: DataFrame) -> DataFrame:
     """The 6 x 6 correlation matrix of target and features per substation over model rows."""
     return correlation_matrix(model_rows(feature_table))
+
+
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Numeric and boolean columns in schema order; text and time columns are not features."""
+    return [
+        f.name for f in df.schema.fields
+        if isinstance(f.dataType, (NumericType, BooleanType)) and f.name not in exclude
+    ]
+
+
+def find_max_corr(df: DataFrame, target: str = TARGET, by: Sequence[str] = ()) -> DataFrame:
+    """The column most correlated with ``target`` over any feature frame.
+
+    Complete rows with a non-zero substation total are kept, the time key is
+    dropped, every other numeric or boolean column is a candidate (booleans as
+    0/1), and ties go to the earlier column. Returns ``(*by, feature, abs_corr)``.
+    """
+    by = list(by)
+    rows = drop_time_key(model_rows(df))
+    feats = numeric_columns(rows, exclude=[target, *by])
+    rows = rows.select(*by, F.col(target).cast("double").alias(target),
+                       *[F.col(f"`{c}`").cast("double").alias(c) for c in feats])
+    return max_corr_feature(rows, target, feats, by)

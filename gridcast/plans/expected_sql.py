@@ -423,3 +423,18 @@ WHERE rn = 1"""
 STREAM_DAILY_REPORTS = UNPIVOT_DAILY_REPORTS
 STREAM_SUBSTATION_TOTALS = SUBSTATION_ACTUAL_TOTALS
 STREAM_FEATURE_REFRESH = SUBSTATION_FEATURE_TABLE
+
+VOLTAGE_HOURLY_MEAN = f"""
+SELECT {_HF} AS ts_hour_floor, Substation, count(*) AS snapshots,
+       avg(CASE WHEN {_nn('voltage')} <> 0 THEN voltage END) AS voltage
+FROM voltage_readings GROUP BY 1, 2"""
+
+ZONE_SHARE_DAILY = _with(MAPS, TOTALS, ZMAP) + f"""
+SELECT d.Substation, z.zone, d.day, d.energy, dm.zone_demand,
+       CASE WHEN dm.zone_demand <> 0 THEN d.energy / dm.zone_demand END AS share
+FROM (SELECT Substation, CAST(ts_hour_floor AS DATE) AS day, sum(actuals_substation_total) AS energy
+      FROM totals GROUP BY 1, 2) d
+JOIN zmap z ON d.Substation = z.Substation
+LEFT JOIN (SELECT zone, CAST(ts AS DATE) AS day, sum({_nn('zonal_demand')}) AS zone_demand
+           FROM zonal_demand WHERE zone IS NOT NULL GROUP BY 1, 2) dm
+  ON z.zone = dm.zone AND d.day = dm.day"""

@@ -584,3 +584,41 @@ def merge_meter_batch(spark: SparkSession, table_path: str, batch_paths: Iterabl
     batch = spark.read.parquet(*list(batch_paths))
     merge.upsert_latest_readings(spark, table_path, batch)
     return merge.current_readings(spark, table_path)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def voltage_hourly_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One mean voltage per substation-hour, sensor dropouts excluded."""
+    return analytics.voltage_hourly_mean(load_voltage_feed(spark, source_dir))
+
+
+def zone_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each substation's daily energy as a share of its zone's daily demand."""
+    return analytics.zone_share_daily(_totals(spark, source_dir), _metadata(spark, source_dir),
+                                      load_zonal_demand_feed(spark, source_dir))
+
+
+def per_substation_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    model_output: str | None = None,
+) -> DataFrame:
+    """Fit one forest per substation on its training hours, store them, and score its test hours."""
+    span = _span(spark, source_dir, start, end, cutoff)
+    rows = _model_split(spark, source_dir, span).persist()
+    try:
+        model_output = model_output or fresh_dir(spark, "substation_models")
+        group_forest.per_substation_forests(rows).write.mode("overwrite").parquet(model_output)
+        models = spark.read.parquet(model_output)
+        test = rows.where(F.col("split") == "test").select(H, S, *FEATURES)
+        scored = group_forest.score_with_models(test, models)
+        out = fresh_dir(spark, "substation_forecasts")
+        scored.select(H, S, "prediction").write.parquet(out)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(out)

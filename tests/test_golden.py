@@ -199,3 +199,20 @@ def test_feature_table_for_one_substation_equals_its_rows_of_the_fleet(spark, me
     only_b = align.substation_feature_table(feeds.with_metadata(scope.select_substations(metadata, ["b"])), h(0), h(2))
     assert sorted(only_b.collect()) == sorted(fleet.where(F.col(S) == "B").collect())
     assert fleet.where(F.col(S) == "A").where(F.col(H) == ntz(h(0))).first()["zonal_demand"] == 900.0
+
+
+def test_generic_max_corr_matches_the_feature_table_query(spark):
+    from gridcast.plans import jobs
+    from tests.support import data_dir
+
+    d = data_dir("sf0.001")
+    table = jobs.substation_feature_table(spark, d)
+    generic = sorted((r[S], r["feature"]) for r in selection.find_max_corr(table, by=[S]).collect())
+    named = sorted((r[S], r["feature"]) for r in jobs.best_feature_per_substation(spark, d).collect())
+    assert generic == named
+
+
+def test_drop_time_key_keeps_index_when_the_hour_key_is_present(spark):
+    df = spark.createDataFrame([(1, 2.0)], "index int, x double").withColumn(H, F.current_timestamp())
+    assert cleaning.drop_time_key(df).columns == ["index", "x"]
+    assert cleaning.drop_time_key(df.drop(H)).columns == ["x"]

@@ -49,3 +49,27 @@ def test_per_substation_forests_beat_their_baselines(spark, sf):
     err = sum(r["rmse"] ** 2 * r["test_rows"] for r in res)
     base = sum(r["baseline_rmse"] ** 2 * r["test_rows"] for r in res)
     assert res and err < base
+
+
+def test_each_substation_is_scored_with_its_own_model(spark, sf):
+    pred = jobs.per_substation_forecast(spark, sf)
+    from gridcast.operators.cleaning import complete_rows
+
+    rows = complete_rows(jobs.train_test_split(spark, sf))
+    test = rows.where(F.col("split") == "test")
+    assert pred.count() == test.join(pred.select("Substation").distinct(), "Substation", "left_semi").count()
+    means = rows.where(F.col("split") == "train").groupBy("Substation").agg(F.avg(TARGET).alias("m"))
+    scored = test.select("ts_hour_floor", "Substation", TARGET).distinct().join(pred, ["ts_hour_floor", "Substation"]).join(means, "Substation")
+    r = scored.agg(
+        F.sum((F.col("prediction") - F.col(TARGET)) ** 2).alias("err"),
+        F.sum((F.col("m") - F.col(TARGET)) ** 2).alias("base"),
+    ).first()
+    assert r["err"] < r["base"]
+
+
+def test_train_model_discovers_numeric_features(spark, sf):
+    from gridcast.models.forest import train_model
+
+    split = jobs.train_test_split(spark, sf)
+    model = train_model(split.where(F.col("split") == "train"), drop_cols=["zone", "split"])
+    assert model.stages[1].getInputCols()[:5] == ["voltage", "lmp", "renew_forecast_substation_total", "zonal_demand", "zonal_lmp"]
