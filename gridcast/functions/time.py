@@ -69,21 +69,40 @@ def whole_hours_fraction(start: dt.datetime, end: dt.datetime, fraction: float)
     return start + dt.timedelta(hours=math.floor(fraction * hours_between(start, end)))
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end`` (both ``TIMESTAMP_NTZ``).
+
+    ``timestampdiff`` would first cast its inputs to zoned timestamps, so a
+    difference spanning a daylight-saving change would depend on the session
+    time zone. Subtracting two NTZ values gives a zone-free day-time interval,
+    which is added up here field by field.
+    """
+    i = _col(end) - _col(start)
+
+    def part(field):
+        return F.extract(F.lit(field), i)
+
+    whole_minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return whole_minutes.cast("bigint") * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+
+
+def elapsed_hours(start: Column | str, end: Column | str) -> Column:
+    """Fractional wall-clock hours from ``start`` to ``end``."""
+    return elapsed_micros(start, end).cast("double") / 3_600_000_000.0
 
 
 def ntz_to_instant(ts: Column | str) -> Column:
     """The wall-clock time read as UTC, as a ``TIMESTAMP`` (for event-time watermarks).
 
-    Hour windows over the result align with wall-clock hours, whatever the
-    session time zone.
+    Built from the wall-clock fields, so hour windows over the result align
+    with wall-clock hours whatever the session time zone.
     """
-    if not isinstance(ts, str):
-        raise TypeError("pass the column name")
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{ts}`)"))
+    ts = _col(ts)
+    secs = F.extract(F.lit("SECOND"), ts)
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), secs, F.lit("UTC"))
 
 
 def instant_to_ntz(ts: Column | str) -> Column:
-    """Inverse of ``ntz_to_instant``."""
+    """Inverse of ``ntz_to_instant``: the UTC wall clock of an instant."""
     secs = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.columns import H, S, TARGET
-from gridcast.functions.time import add_hours, ntz
+from gridcast.functions.time import elapsed_hours, elapsed_micros, ntz
 from gridcast.functions.values import is_missing, nan_to_null
 from gridcast.operators.align import substation_hour_grid
 from gridcast.operators.joins import broadcast_if_bounded, join_on
@@ -59,9 +59,7 @@ def summarize_unmapped(unmapped: DataFrame) -> DataFrame:
 
 def late_readings_by_day(raw_readings: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Per bid mapping and day: readings, readings later than the threshold, worst delay in hours."""
-    delay = (
-        F.expr("timestampdiff(MICROSECOND, ts, received_at)").cast("double") / F.lit(float(MICROS_PER_HOUR))
-    )
+    delay = elapsed_hours("ts", "received_at")
     return (
         raw_readings.where(F.col("BidMapping").isNotNull())
         .select("BidMapping", F.to_date("ts").alias("day"), delay.alias("_d"))
@@ -111,7 +109,7 @@ def actuals_coverage_gaps(totals: DataFrame, metadata: DataFrame, start, end) ->
     """
     grid = substation_hour_grid(metadata, start, end)
     missing = grid.join(totals.select(H, S), [H, S], "left_anti")
-    k = F.expr(f"timestampdiff(HOUR, {_ntz_sql(start)}, {H})")
+    k = F.floor(elapsed_micros(ntz(start), F.col(H)) / MICROS_PER_HOUR)
     w = Window.partitionBy(S).orderBy(H)
     runs = missing.select(S, H, (k - F.row_number().over(w)).alias("_run"))
     return runs.groupBy(S, "_run").agg(
@@ -119,12 +117,6 @@ def actuals_coverage_gaps(totals: DataFrame, metadata: DataFrame, start, end) ->
     ).drop("_run")
 
 
-def _ntz_sql(value) -> str:
-    from gridcast.functions.time import to_ntz_value
-
-    return f"TIMESTAMP_NTZ'{to_ntz_value(value).isoformat(sep=' ')}'"
-
-
 def reports_vs_meters(hourly_reports: DataFrame, readings: DataFrame) -> DataFrame:
     """Hourly energy per bid mapping from reports and from meters, and their difference."""
     rep = (

@@ -216,3 +216,20 @@ def test_drop_time_key_keeps_index_when_the_hour_key_is_present(spark):
     df = spark.createDataFrame([(1, 2.0)], "index int, x double").withColumn(H, F.current_timestamp())
     assert cleaning.drop_time_key(df).columns == ["index", "x"]
     assert cleaning.drop_time_key(df.drop(H)).columns == ["x"]
+
+
+def test_gaps_and_delays_count_wall_clock_hours_across_a_clock_change(spark):
+    from gridcast.operators import quality
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    meta = spark.createDataFrame([(1, "B1", "R1", "A", None, None, None)], META_SCHEMA)
+    # Totals exist at h0 and h5 only, so h1..h4 (02:00 is skipped by US clocks) form one run.
+    totals = spark.createDataFrame([(h(0), "A", 1.0), (h(5), "A", 1.0)], f"{H} timestamp_ntz, {S} string, {TARGET} double")
+    gaps = quality.actuals_coverage_gaps(totals, meta, h(0), h(5)).collect()
+    assert [(r["gap_start"], r["gap_end"], r["gap_hours"]) for r in gaps] == [(h(1), h(4), 4)]
+    readings = spark.createDataFrame(
+        [("B1", h(1), h(3) + dt.timedelta(minutes=30)), ("B1", h(1), h(1) + dt.timedelta(days=2))],
+        "BidMapping string, ts timestamp_ntz, received_at timestamp_ntz",
+    )
+    late = quality.late_readings_by_day(readings).first()
+    assert late["max_delay_hours"] == 48.0 and late["late_readings"] == 1
