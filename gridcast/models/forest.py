@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridcast.columns import FEATURES, H, S, TARGET
 from gridcast.functions.time import ntz
+from gridcast.session import ensure_checkpoint_dir
 
 DEFAULT_TREES = 50
 DEFAULT_DEPTH = 8
@@ -49,12 +50,17 @@ def forest_pipeline(spec: ForestSpec, n_substations: int) -> Pipeline:
         maxDepth=spec.max_depth,
         maxBins=max(32, n_substations + 2),
         seed=spec.seed,
+        # Larger per-pass node batches and cached node ids halve the number of
+        # passes over the data for deep forests, without changing the model.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return Pipeline(stages=[indexer, assembler, forest])
 
 
 def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineModel:
     """Fit the pooled forest on complete training rows."""
+    ensure_checkpoint_dir(train.sparkSession)
     n_subs = train.select(S).distinct().count()
     return forest_pipeline(spec, n_subs).fit(train)
 

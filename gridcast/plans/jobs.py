@@ -430,9 +430,12 @@ def train_forest(
 ) -> DataFrame:
     """Fit the pooled forest on training hours, save it, and score the test hours."""
     span = _span(spark, source_dir, start, end, cutoff)
-    rows = _model_split(spark, source_dir, span).persist()
-    train = rows.where(F.col("split") == "train")
-    model = forest.fit_forest(train, forest.ForestSpec(num_trees=num_trees, seed=seed))
+    rows = _model_split(spark, source_dir, span)
+    train = rows.where(F.col("split") == "train").persist()
+    try:
+        model = forest.fit_forest(train, forest.ForestSpec(num_trees=num_trees, seed=seed))
+    finally:
+        train.unpersist()
     _save(model, model_output or fresh_dir(spark, "forest_model"))
     test = rows.where(F.col("split") == "test")
     return forest.forecast(model, test).select(H, S, TARGET, "prediction")
