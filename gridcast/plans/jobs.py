@@ -74,22 +74,27 @@ def load_unit_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_renew_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renewable forecasts per unit with their hour key, every row kept."""
     return loaders.load_renew_feed(spark, _path(source_dir, "renew_forecasts"))
 
 
 def load_voltage_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Voltage snapshots per substation with their hour key, every row kept."""
     return loaders.load_voltage_feed(spark, _path(source_dir, "voltage_readings"))
 
 
 def load_nodal_price_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nodal prices per resource node with their hour key, every row kept."""
     return loaders.load_nodal_price_feed(spark, _path(source_dir, "nodal_prices"))
 
 
 def load_zonal_demand_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zonal demand per load zone with its hour key, every row kept."""
     return loaders.load_zonal_demand_feed(spark, _path(source_dir, "zonal_demand"))
 
 
 def load_zonal_price_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zonal prices per load zone with their hour key, every row kept."""
     return loaders.load_zonal_price_feed(spark, _path(source_dir, "zonal_prices"))
 
 
@@ -146,26 +151,32 @@ def reports_vs_meters_reconciliation(spark: SparkSession, source_dir: str) -> Da
 
 
 def substation_actual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly metered generation per substation, summed through the bid mappings."""
     return _totals(spark, source_dir)
 
 
 def substation_renew_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly renewable forecast per substation over every metadata listing of each unit."""
     return rollup.substation_renew_totals(load_renew_feed(spark, source_dir), _metadata(spark, source_dir))
 
 
 def distinct_bid_mappings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (resource node, substation, bid mapping) combinations of the metadata."""
     return rollup.distinct_bid_mappings(_metadata(spark, source_dir))
 
 
 def actuals_with_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meter readings with their resource node and substation, once per matching mapping."""
     return rollup.actuals_with_mapping(_readings(spark, source_dir), _metadata(spark, source_dir))
 
 
 def renew_with_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renewable forecasts with every metadata listing of their unit."""
     return rollup.renew_with_metadata(load_renew_feed(spark, source_dir), _metadata(spark, source_dir))
 
 
 def substation_prices(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Hourly mean nodal price per substation (optionally for named substations only)."""
     return align.substation_prices(load_nodal_price_feed(spark, source_dir), _metadata(spark, source_dir), names)
 
 
@@ -173,10 +184,12 @@ def substation_prices(spark: SparkSession, source_dir: str, names: Iterable[str]
 
 
 def normalize_substation_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every substation spelling of the metadata with its upper-case comparison key."""
     return scope.normalize_substation_names(_metadata(spark, source_dir))
 
 
 def substation_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per substation: distinct units, total capacity and fuel types."""
     return analytics.substation_profile(_metadata(spark, source_dir))
 
 
@@ -184,18 +197,22 @@ DEFAULT_NAMES = None
 
 
 def select_substations(spark: SparkSession, source_dir: str, names: Iterable[str] | None = DEFAULT_NAMES) -> DataFrame:
+    """Metadata rows of the named substations, matched case-insensitively (all named rows by default)."""
     return scope.select_substations(_metadata(spark, source_dir), names)
 
 
 def scoped_actuals(spark: SparkSession, source_dir: str, names: Iterable[str] | None = DEFAULT_NAMES) -> DataFrame:
+    """Meter readings of the bid mappings at the selected substations."""
     return scope.scoped_actuals(_readings(spark, source_dir), _metadata(spark, source_dir), names)
 
 
 def scoped_renew_forecasts(spark: SparkSession, source_dir: str, names: Iterable[str] | None = DEFAULT_NAMES) -> DataFrame:
+    """Renewable forecasts of the units at the selected substations."""
     return scope.scoped_renew_forecasts(load_renew_feed(spark, source_dir), _metadata(spark, source_dir), names)
 
 
 def scoped_voltages(spark: SparkSession, source_dir: str, names: Iterable[str] | None = DEFAULT_NAMES) -> DataFrame:
+    """Voltage readings of the selected substations, names matched as stored."""
     return scope.scoped_voltages(load_voltage_feed(spark, source_dir), _metadata(spark, source_dir), names)
 
 
@@ -203,28 +220,33 @@ def scoped_voltages(spark: SparkSession, source_dir: str, names: Iterable[str] |
 
 
 def hourly_spine(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """One row per hour from start to end (defaults: first and last metered hour)."""
     span = _span(spark, source_dir, start, end)
     return align.hourly_spine(spark, span.start, span.end)
 
 
 def substation_hour_grid(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Every spine hour for every substation named in the metadata."""
     span = _span(spark, source_dir, start, end)
     return align.substation_hour_grid(_metadata(spark, source_dir), span.start, span.end)
 
 
 def spine_voltages(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Voltage readings on spine hours, with a null row for each hour without one."""
     span = _span(spark, source_dir, start, end)
     volts = loaders.load_voltage_feed(spark, _path(source_dir, "voltage_readings"), hours=span.hours)
     return align.spine_voltages(spark, volts, span.start, span.end)
 
 
 def actuals_with_voltages(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Substation-hour totals with the voltage snapshots of the same substation-hour."""
     span = _span(spark, source_dir, start, end)
     volts = loaders.load_voltage_feed(spark, _path(source_dir, "voltage_readings"), hours=span.hours)
     return align.actuals_with_voltages(_totals(spark, source_dir), volts, span.start, span.end)
 
 
 def features_with_prices(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Totals with voltages, full-outer-joined with substation prices so price-only hours appear."""
     span = _span(spark, source_dir, start, end)
     feeds = load_grid_feeds(spark, source_dir)
     rows = align.actuals_with_voltages(
@@ -234,16 +256,19 @@ def features_with_prices(spark: SparkSession, source_dir: str, start=None, end=N
 
 
 def features_with_renew(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """The priced feature rows with the hourly renewable forecast total attached."""
     feeds = load_grid_feeds(spark, source_dir)
     rows = features_with_prices(spark, source_dir, start, end)
     return align.features_with_renew(rows, rollup.substation_renew_totals(feeds.renew, feeds.metadata))
 
 
 def zonal_demand_attached(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Substation-hour totals with their load zone's demand in that hour."""
     return align.zonal_demand_attached(_totals(spark, source_dir), _metadata(spark, source_dir), load_zonal_demand_feed(spark, source_dir))
 
 
 def zonal_prices_attached(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Substation-hour totals with their load zone's price in that hour."""
     return align.zonal_prices_attached(_totals(spark, source_dir), _metadata(spark, source_dir), load_zonal_price_feed(spark, source_dir))
 
 
@@ -261,52 +286,62 @@ def substation_feature_table(spark: SparkSession, source_dir: str, start=None, e
 
 
 def complete_feature_rows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Feature table rows with no missing value in any column."""
     span = _span(spark, source_dir, start, end)
     # A complete row has a voltage, and voltages exist only on spine hours.
     return cleaning.complete_rows(_feature_table(spark, source_dir, span, windowed=True))
 
 
 def nonzero_actual_rows(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Feature table rows whose substation total is not zero (missing totals kept)."""
     span = _span(spark, source_dir, start, end)
     return cleaning.nonzero_actual_rows(_feature_table(spark, source_dir, span, windowed=False))
 
 
 def exclude_periods(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Feature table rows outside every exclusion period of their substation or of the fleet."""
     span = _span(spark, source_dir, start, end)
     periods = loaders.load_exclusion_periods(spark, _path(source_dir, "exclusion_periods"))
     return cleaning.exclude_periods(_feature_table(spark, source_dir, span, windowed=False), periods)
 
 
 def apply_zero_band(spark: SparkSession, source_dir: str, band: float = 1.0) -> DataFrame:
+    """Substation-hour totals with near-zero values (|total| <= band) set to exactly 0."""
     return cleaning.apply_zero_band(_totals(spark, source_dir), band)
 
 
 def train_test_split(spark: SparkSession, source_dir: str, start=None, cutoff=None, end=None) -> DataFrame:
+    """Feature table rows labelled 'train' before the cutoff and 'test' from it to the end."""
     span = _span(spark, source_dir, start, end, cutoff)
     table = _feature_table(spark, source_dir, span, windowed=True)
     return cleaning.train_test_split(table, span.start, span.cutoff, span.end)
 
 
 def standardize_features(spark: SparkSession, source_dir: str, start=None, cutoff=None, end=None) -> DataFrame:
+    """The split feature rows with each feature z-scored per substation by training statistics."""
     return cleaning.standardize_features(train_test_split(spark, source_dir, start, cutoff, end))
 
 
 def target_correlations(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per substation, |Pearson correlation| of each feature with the hourly total."""
     span = _span(spark, source_dir, start, end)
     return selection.target_correlations(_feature_table(spark, source_dir, span, windowed=True))
 
 
 def best_feature_per_substation(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Each substation's feature most correlated with its hourly total."""
     span = _span(spark, source_dir, start, end)
     return selection.best_feature_per_substation(_feature_table(spark, source_dir, span, windowed=True))
 
 
 def fleet_best_feature(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """The feature most correlated with the hourly total over the pooled fleet."""
     span = _span(spark, source_dir, start, end)
     return selection.fleet_best_feature(_feature_table(spark, source_dir, span, windowed=True))
 
 
 def correlation_matrix_by_substation(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per substation, the signed correlation matrix of the total and the five features."""
     span = _span(spark, source_dir, start, end)
     return selection.correlation_matrix_by_substation(_feature_table(spark, source_dir, span, windowed=True))
 
@@ -319,44 +354,54 @@ def _prices(spark, source_dir) -> DataFrame:
 
 
 def generation_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per substation and day: energy, priced hours and market value at the hourly price."""
     return analytics.generation_revenue_daily(_totals(spark, source_dir), _prices(spark, source_dir))
 
 
 def negative_price_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per substation: hours, energy and cost of generation at negative prices."""
     return analytics.negative_price_generation(_totals(spark, source_dir), _prices(spark, source_dir))
 
 
 def capacity_factor_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per substation and day: energy over 24 hours of installed capacity."""
     profile = analytics.substation_profile(_metadata(spark, source_dir))
     return analytics.capacity_factor_daily(_totals(spark, source_dir), profile)
 
 
 def daily_energy_by_zone_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily energy by load zone and fuel, with zone subtotals and a daily total."""
     return analytics.daily_energy_by_zone_fuel(_readings(spark, source_dir), _metadata(spark, source_dir))
 
 
 def peak_hour_per_substation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per substation and day, the hour of the largest total."""
     return analytics.peak_hour_per_substation(_totals(spark, source_dir))
 
 
 def top_substations_by_energy(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k substations with the most metered energy, ranked."""
     return analytics.top_substations_by_energy(_totals(spark, source_dir), k)
 
 
 def renew_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per substation: MAE, bias and RMSE of the renewable forecast against metered totals."""
     renew = rollup.substation_renew_totals(load_renew_feed(spark, source_dir), _metadata(spark, source_dir))
     return analytics.renew_forecast_error(renew, _totals(spark, source_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile price per resource node."""
     return analytics.approx_price_quantiles(load_nodal_price_feed(spark, source_dir))
 
 
 def approx_hourly_profile_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median total per substation and hour of day."""
     return analytics.approx_hourly_profile_median(_totals(spark, source_dir))
 
 
 def approx_meters_per_mapping_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings and approximate distinct meters per bid mapping and day."""
     return analytics.approx_meters_per_mapping_daily(_readings(spark, source_dir))
 
 
@@ -374,6 +419,7 @@ FEED_MEASURES = {
 
 
 def feed_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw feed: rows, repeated rows, missing measures and stored time range."""
     raw = {name: (_raw(spark, source_dir, name), m) for name, m in FEED_MEASURES.items()}
     return quality.feed_quality_summary(raw)
 
@@ -387,18 +433,22 @@ def unmapped_readings(spark: SparkSession, source_dir: str, quarantine: str | No
 
 
 def late_readings_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per bid mapping and day: readings, readings over a day late and the worst delay."""
     return quality.late_readings_by_day(_raw(spark, source_dir, "meter_readings"))
 
 
 def restated_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meter intervals delivered more than once, with the first and the latest value."""
     return quality.restated_readings(_raw(spark, source_dir, "meter_readings"))
 
 
 def double_counted_mappings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bid mappings listed under more than one (resource node, substation) pair."""
     return quality.double_counted_mappings(_metadata(spark, source_dir))
 
 
 def actuals_coverage_gaps(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Runs of consecutive hours in which a substation has no metered total."""
     span = _span(spark, source_dir, start, end)
     return quality.actuals_coverage_gaps(
         _totals(spark, source_dir, hours=span.hours), _metadata(spark, source_dir), span.start, span.end
