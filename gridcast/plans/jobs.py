@@ -273,13 +273,15 @@ def zonal_prices_attached(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def substation_feature_table(spark: SparkSession, source_dir: str, start=None, end=None, output: str | None = None) -> DataFrame:
-    """The fleet-wide feature table; written as Parquet to ``output`` when given."""
+    """Build the fleet-wide feature table in one job and store it, partitioned by day, at ``output``.
+
+    Returns the stored rows; ``gridcast.operators.merge.replace_hours`` can later
+    refresh a window of it in place.
+    """
     span = _span(spark, source_dir, start, end)
-    table = _feature_table(spark, source_dir, span, windowed=False)
-    if output is None:
-        return table
-    table.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    output = output or fresh_dir(spark, "feature_table")
+    merge.write_feature_table(_feature_table(spark, source_dir, span, windowed=False), output)
+    return merge.read_feature_table(spark, output)
 
 
 # ---------------------------------------------------------------- cleaning and selection
