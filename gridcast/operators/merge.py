@@ -1,10 +1,12 @@
 """Keyed merges into stored Parquet tables, rewriting only the partitions touched.
 
-Stored tables are partitioned by calendar day. A merge reads only the day
+The current-readings table is partitioned by calendar day of ``ts`` (a day of
+raw readings is large); the hourly feature table by calendar month, since one
+day of substation-hours would make small files. A merge reads only the
 partitions its new rows touch (partition pruning through a semi-join on the
 day), combines them with the new rows, checkpoints the result into the shared
 checkpoint folder so that the write no longer depends on the files it
-replaces, and overwrites just those day partitions (dynamic partition
+replaces, and overwrites just those partitions (dynamic partition
 overwrite). Work per merge therefore grows with the batch, not with the table.
 """
 
@@ -23,6 +25,12 @@ from gridcast.operators.joins import broadcast_if_bounded
 from gridcast.session import ensure_checkpoint_dir
 
 DAY = "day"
+MONTH = "month"
+
+
+def month_of(c) -> F.Column:
+    """First day of the calendar month of a date or wall-clock timestamp."""
+    return F.trunc(F.to_date(c), "MM")
 READING_COLUMNS = ("meter_id", "ts", "BidMapping", "actual", "received_at")
 
 
@@ -34,11 +42,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_days(rows: DataFrame, path: str) -> None:
+def _write_parts(rows: DataFrame, path: str, part: str = DAY) -> None:
+    # One task per partition value, so each is written as one file instead of
+    # one small file per input task.
     (
-        rows.write.mode("overwrite")
+        rows.repartition(F.col(part)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
+        .partitionBy(part)
         .parquet(path)
     )
 
@@ -68,7 +78,7 @@ def upsert_latest_readings(spark: SparkSession, table_path: str, batch: DataFram
         touched = broadcast_if_bounded(new.select(DAY).distinct())
         old = current.join(touched, DAY, "left_semi").select(*READING_COLUMNS, DAY)
         new = latest_per_key(old.unionByName(new), key, "received_at")
-    _write_days(new.select(*READING_COLUMNS, DAY).checkpoint(), table_path)
+    _write_parts(new.select(*READING_COLUMNS, DAY).checkpoint(), table_path, DAY)
 
 
 def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -77,8 +87,9 @@ def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def write_feature_table(table: DataFrame, path: str) -> None:
-    """Store a feature table partitioned by day, replacing what was there."""
-    table.select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY)).write.mode("overwrite").partitionBy(DAY).parquet(path)
+    """Store a feature table partitioned by month, replacing what was there."""
+    rows = table.select(*FEATURE_TABLE_COLUMNS, month_of(H).alias(MONTH))
+    rows.repartition(F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
@@ -88,23 +99,23 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 def replace_hours(spark: SparkSession, path: str, fresh: DataFrame, lo, hi) -> None:
     """Replace the stored rows with ``lo <= ts_hour_floor <= hi`` by ``fresh`` rows of that window.
 
-    Only the day partitions overlapping the window are rewritten; their rows
+    Only the month partitions overlapping the window are rewritten; their rows
     outside the window are kept as they were. Rerunning with the same inputs
-    leaves the same table. If a touched day would end up empty, which a
+    leaves the same table. If a touched month would end up empty, which a
     partition overwrite cannot express, the whole table is rewritten instead.
     """
     ensure_checkpoint_dir(spark)
     h = F.col(H)
     in_window = (h >= ntz(lo)) & (h <= ntz(hi))
-    days = F.col(DAY).between(F.to_date(ntz(lo)), F.to_date(ntz(hi)))
-    fresh = fresh.where(in_window).select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY))
+    touched = F.col(MONTH).between(month_of(ntz(lo)), month_of(ntz(hi)))
+    fresh = fresh.where(in_window).select(*FEATURE_TABLE_COLUMNS, month_of(H).alias(MONTH))
     stored = spark.read.parquet(path)
-    kept = stored.where(days & ~in_window).select(*FEATURE_TABLE_COLUMNS, DAY)
+    kept = stored.where(touched & ~in_window).select(*FEATURE_TABLE_COLUMNS, MONTH)
     merged = kept.unionByName(fresh).checkpoint()
-    stored_days = {r[DAY] for r in stored.where(days).select(DAY).distinct().collect()}
-    merged_days = {r[DAY] for r in merged.select(DAY).distinct().collect()}
-    if stored_days <= merged_days:
-        _write_days(merged, path)
+    stored_parts = {r[MONTH] for r in stored.where(touched).select(MONTH).distinct().collect()}
+    merged_parts = {r[MONTH] for r in merged.select(MONTH).distinct().collect()}
+    if stored_parts <= merged_parts:
+        _write_parts(merged, path, MONTH)
         return
-    whole = stored.where(~days).select(*FEATURE_TABLE_COLUMNS, DAY).unionByName(merged).checkpoint()
-    whole.write.mode("overwrite").partitionBy(DAY).parquet(path)
+    whole = stored.where(~touched).select(*FEATURE_TABLE_COLUMNS, MONTH).unionByName(merged).checkpoint()
+    whole.repartition(F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(path)

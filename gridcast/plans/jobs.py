@@ -273,7 +273,7 @@ def zonal_prices_attached(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def substation_feature_table(spark: SparkSession, source_dir: str, start=None, end=None, output: str | None = None) -> DataFrame:
-    """Build the fleet-wide feature table in one job and store it, partitioned by day, at ``output``.
+    """Build the fleet-wide feature table in one job and store it, partitioned by month, at ``output``.
 
     Returns the stored rows; ``gridcast.operators.merge.replace_hours`` can later
     refresh a window of it in place.
@@ -479,18 +479,24 @@ def train_forest(
     num_trees: int = forest.DEFAULT_TREES,
     seed: int = forest.DEFAULT_SEED,
     model_output: str | None = None,
+    predictions_output: str | None = None,
 ) -> DataFrame:
-    """Fit the pooled forest on training hours, save it, and score the test hours."""
+    """Fit the pooled forest on training hours, save it, and score and store the test hours.
+
+    The split rows are cached for the fit and the scoring and released once the
+    predictions are written; the returned rows are read from ``predictions_output``.
+    """
     span = _span(spark, source_dir, start, end, cutoff)
-    rows = _model_split(spark, source_dir, span)
-    train = rows.where(F.col("split") == "train").persist()
+    rows = _model_split(spark, source_dir, span).persist()
+    predictions_output = predictions_output or fresh_dir(spark, "forest_predictions")
     try:
-        model = forest.fit_forest(train, forest.ForestSpec(num_trees=num_trees, seed=seed))
+        model = forest.fit_forest(rows.where(F.col("split") == "train"), forest.ForestSpec(num_trees=num_trees, seed=seed))
+        _save(model, model_output or fresh_dir(spark, "forest_model"))
+        scored = forest.forecast(model, rows.where(F.col("split") == "test"))
+        scored.select(H, S, TARGET, "prediction").write.mode("overwrite").parquet(predictions_output)
     finally:
-        train.unpersist()
-    _save(model, model_output or fresh_dir(spark, "forest_model"))
-    test = rows.where(F.col("split") == "test")
-    return forest.forecast(model, test).select(H, S, TARGET, "prediction")
+        rows.unpersist()
+    return spark.read.parquet(predictions_output)
 
 
 def forecast_generation(spark: SparkSession, source_dir: str, start=None, cutoff=None, end=None) -> DataFrame:
@@ -624,7 +630,7 @@ def refresh_feature_window(
 
     Hours outside the window are left untouched and a rerun leaves the same
     table. Only the feeds' rows inside the window are read (pushed-down
-    filters), and only the day partitions overlapping it are rewritten.
+    filters), and only the month partitions overlapping it are rewritten.
     """
     span = _span(spark, source_dir, start, end)
     window = resolve_span(None, window_from, window_to)

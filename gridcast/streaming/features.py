@@ -70,6 +70,7 @@ def refresh_days(spark: SparkSession, landing: str, table_path: str, metadata: D
     rows = substation_feature_table(feeds_from_landing(landed, metadata), start, end)
     (
         rows.select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY))
+        .repartition(F.col(DAY))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)

@@ -4,7 +4,7 @@ Readings are mapped to substations with a stream-static join against the
 (broadcast) mapping table, then summed per substation-hour by Spark's stateful
 aggregation, whose state store is part of the checkpoint. In update mode each
 micro-batch emits the full new total of every substation-hour it touched;
-``foreachBatch`` writes those rows into the totals table by replacing the day
+``foreachBatch`` writes those rows into the totals table by replacing the month
 partitions they fall in, which is idempotent, so a replayed batch after a
 restart changes nothing. No watermark: a reading however late still updates
 its hour, and state holds one row per substation-hour.
@@ -20,7 +20,7 @@ from gridcast.columns import H, S, TARGET
 from gridcast.functions.time import hour_floor
 from gridcast.functions.values import nan_to_null
 from gridcast.operators.joins import broadcast_if_bounded, join_on
-from gridcast.operators.merge import DAY, read_table
+from gridcast.operators.merge import MONTH, month_of, read_table
 from gridcast.operators.rollup import distinct_bid_mappings
 from gridcast.session import ensure_checkpoint_dir
 from gridcast.streaming.common import read_feed_stream
@@ -29,19 +29,20 @@ TOTAL_COLUMNS = (H, S, TARGET)
 
 
 def merge_totals(spark: SparkSession, table_path: str, updates: DataFrame) -> None:
-    """Replace stored totals by ``updates`` (full values per key), rewriting touched days only."""
+    """Replace stored totals by ``updates`` (full values per key), rewriting touched months only."""
     ensure_checkpoint_dir(spark)
-    updates = updates.select(*TOTAL_COLUMNS, F.to_date(H).alias(DAY))
+    updates = updates.select(*TOTAL_COLUMNS, month_of(H).alias(MONTH))
     current = read_table(spark, table_path)
     if current is not None:
-        touched = broadcast_if_bounded(updates.select(DAY).distinct())
-        old = current.join(touched, DAY, "left_semi").join(updates.select(H, S), [H, S], "left_anti")
-        updates = old.select(*TOTAL_COLUMNS, DAY).unionByName(updates)
+        touched = broadcast_if_bounded(updates.select(MONTH).distinct())
+        old = current.join(touched, MONTH, "left_semi").join(updates.select(H, S), [H, S], "left_anti")
+        updates = old.select(*TOTAL_COLUMNS, MONTH).unionByName(updates)
     (
         updates.checkpoint()
+        .repartition(F.col(MONTH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
+        .partitionBy(MONTH)
         .parquet(table_path)
     )
 
