@@ -33,8 +33,8 @@ def nonzero_actual_rows(df: DataFrame, column: str = TARGET) -> DataFrame:
 def drop_time_key(df: DataFrame) -> DataFrame:
     """Drop ``ts_hour_floor``, or an ``index`` column when there is no hour key.
 
-    With both present only the hour key goes: ``index`` then stays a
-    candidate feature, as it did in the original analysis.
+    With both present only the hour key goes, and ``index`` stays a
+    candidate feature.
     """
     if H in df.columns:
         return df.drop(H)

@@ -7,7 +7,7 @@ collapses each task's rows to one per ``(hour, substation)`` before the single
 shuffle. A hot bid mapping therefore costs nothing extra: its rows are spread
 over the map tasks and the reduce key is the substation-hour, not the mapping.
 
-Semantics kept from the original analysis code:
+Rules of the roll-up:
 
 * a bid mapping listed on two resource nodes, or under two spellings of a
   substation, counts twice (mappings are deduplicated on all three columns only);

@@ -1,4 +1,4 @@
-"""Hand-worked cases for the semantics that differ between the original pandas code and plain Spark."""
+"""Hand-worked cases for the rules where plain Spark defaults would give another answer."""
 
 import datetime as dt
 
