@@ -45,7 +45,7 @@ def _raw(spark, source_dir, table) -> DataFrame:
 
 
 def _span(spark, source_dir, start=None, end=None, cutoff=None) -> Span:
-    readings = None if (start is not None and end is not None) else _readings(spark, source_dir)
+    readings = None if (start is not None and end is not None) else _raw(spark, source_dir, "meter_readings").select("ts")
     return resolve_span(readings, start, end, cutoff)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.columns import H
-from gridcast.functions.time import to_ntz_value, whole_hours_fraction
+from gridcast.functions.time import floor_hour_value, to_ntz_value, whole_hours_fraction
 
 TRAIN_FRACTION = 0.8
 FIT_FRACTION = 0.75
@@ -33,11 +33,16 @@ class Span:
 
 
 def metered_hours(readings: DataFrame) -> tuple[dt.datetime, dt.datetime]:
-    """First and last hour key of a meter feed (one small aggregate)."""
-    row = readings.agg(F.min(H).alias("lo"), F.max(H).alias("hi")).first()
+    """First and last hour of a meter feed (one small aggregate).
+
+    Reads the raw ``ts`` column when present: flooring is monotonic, so the
+    extremes are floored once on the driver instead of on every row.
+    """
+    col = "ts" if "ts" in readings.columns else H
+    row = readings.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     if row is None or row["lo"] is None:
         raise ValueError("no meter readings to take the default span from")
-    return row["lo"], row["hi"]
+    return floor_hour_value(row["lo"]), floor_hour_value(row["hi"])
 
 
 def resolve_span(readings: DataFrame | None, start=None, end=None, cutoff=None) -> Span:
