@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -101,29 +102,30 @@ def standardize_features(
 
     Statistics come from ``split == 'train'`` rows only. A feature that is
     constant over its group's training values is only centred; a group with no
-    training value of a feature gets null for it. The statistics table has one
-    row per group and is broadcast once its size is checked.
+    training value of a feature gets null for it.
+
+    The statistics are whole-group window aggregates, so the input is computed
+    once and shuffled by the group keys, instead of being computed a second
+    time for a statistics table joined back to it. A group holds one
+    substation's feature hours, bounded by the time span rather than by the
+    number of raw readings behind them.
     """
     by = list(by)
-    train = split_rows.where(F.col("split") == "train")
-    aggs = []
+    group = Window.partitionBy(*by)
+    is_train = F.col("split") == "train"
+    stats = []
     for f in features:
-        aggs += [
-            F.avg(f).alias(f"_m_{f}"),
-            F.stddev_pop(f).alias(f"_s_{f}"),
-            F.min(f).alias(f"_lo_{f}"),
-            F.max(f).alias(f"_hi_{f}"),
+        train_x = F.when(is_train, F.col(f))
+        stats += [
+            F.avg(train_x).over(group).alias(f"_m_{f}"),
+            F.stddev_pop(train_x).over(group).alias(f"_s_{f}"),
+            (F.min(train_x).over(group) < F.max(train_x).over(group)).alias(f"_v_{f}"),
         ]
-    # One row per group, needed in full before any row is scaled: computed
-    # once, kept for the size check and the join.
-    stats = broadcast_if_bounded(train.groupBy(*by).agg(*aggs).persist())
-    joined = split_rows.join(stats, by, "left")
     out = []
     for c in split_rows.columns:
         if c in features:
-            x, m, s = F.col(c), F.col(f"_m_{c}"), F.col(f"_s_{c}")
-            scaled = F.when(F.col(f"_lo_{c}") < F.col(f"_hi_{c}"), (x - m) / s).otherwise(x - m)
-            out.append(scaled.alias(c))
+            centred = F.col(c) - F.col(f"_m_{c}")
+            out.append(F.when(F.col(f"_v_{c}"), centred / F.col(f"_s_{c}")).otherwise(centred).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return split_rows.select("*", *stats).select(*out)
