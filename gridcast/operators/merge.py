@@ -42,11 +42,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_parts(rows: DataFrame, path: str, part: str = DAY) -> None:
-    # One task per partition value, so each is written as one file instead of
-    # one small file per input task.
+def by_partition(rows: DataFrame, part: str) -> DataFrame:
+    """``rows`` rebalanced for a write partitioned by ``part``.
+
+    Rows are routed by ``part``, so a small partition value is written as one
+    file instead of one small file per input task, while adaptive execution
+    splits a partition value larger than the advisory partition size over
+    several tasks: a heavy day is never written by one task.
+    """
+    return rows.hint("rebalance", part)
+
+
+def write_partitioned(rows: DataFrame, path: str, part: str = DAY) -> None:
+    """Overwrite the ``part`` partitions of ``path`` that ``rows`` holds; others stay."""
     (
-        rows.repartition(F.col(part)).write.mode("overwrite")
+        by_partition(rows, part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
         .parquet(path)
@@ -78,7 +88,7 @@ def upsert_latest_readings(spark: SparkSession, table_path: str, batch: DataFram
         touched = broadcast_if_bounded(new.select(DAY).distinct())
         old = current.join(touched, DAY, "left_semi").select(*READING_COLUMNS, DAY)
         new = latest_per_key(old.unionByName(new), key, "received_at")
-    _write_parts(new.select(*READING_COLUMNS, DAY).checkpoint(), table_path, DAY)
+    write_partitioned(new.select(*READING_COLUMNS, DAY).checkpoint(), table_path, DAY)
 
 
 def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -89,7 +99,7 @@ def current_readings(spark: SparkSession, table_path: str) -> DataFrame:
 def write_feature_table(table: DataFrame, path: str) -> None:
     """Store a feature table partitioned by month, replacing what was there."""
     rows = table.select(*FEATURE_TABLE_COLUMNS, month_of(H).alias(MONTH))
-    rows.repartition(F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    by_partition(rows, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
@@ -115,7 +125,7 @@ def replace_hours(spark: SparkSession, path: str, fresh: DataFrame, lo, hi) -> N
     stored_parts = {r[MONTH] for r in stored.where(touched).select(MONTH).distinct().collect()}
     merged_parts = {r[MONTH] for r in merged.select(MONTH).distinct().collect()}
     if stored_parts <= merged_parts:
-        _write_parts(merged, path, MONTH)
+        write_partitioned(merged, path, MONTH)
         return
     whole = stored.where(~touched).select(*FEATURE_TABLE_COLUMNS, MONTH).unionByName(merged).checkpoint()
-    whole.repartition(F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    by_partition(whole, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)

@@ -26,7 +26,7 @@ from gridcast.columns import FEATURE_TABLE_COLUMNS, H
 from gridcast.functions.time import hour_floor
 from gridcast.functions.values import nan_to_null
 from gridcast.operators.align import substation_feature_table
-from gridcast.operators.merge import DAY
+from gridcast.operators.merge import DAY, by_partition
 from gridcast.sources.feeds import FEEDS
 from gridcast.sources.tables import GridFeeds
 from gridcast.streaming.common import read_feed_stream
@@ -69,8 +69,7 @@ def refresh_days(spark: SparkSession, landing: str, table_path: str, metadata: D
     landed = spark.read.parquet(landing).where(F.col(DAY).isin(list(days)))
     rows = substation_feature_table(feeds_from_landing(landed, metadata), start, end)
     (
-        rows.select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY))
-        .repartition(F.col(DAY))
+        by_partition(rows.select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY)), DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)

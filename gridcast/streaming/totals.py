@@ -20,7 +20,7 @@ from gridcast.columns import H, S, TARGET
 from gridcast.functions.time import hour_floor
 from gridcast.functions.values import nan_to_null
 from gridcast.operators.joins import broadcast_if_bounded, join_on
-from gridcast.operators.merge import MONTH, month_of, read_table
+from gridcast.operators.merge import MONTH, by_partition, month_of, read_table
 from gridcast.operators.rollup import distinct_bid_mappings
 from gridcast.session import ensure_checkpoint_dir
 from gridcast.streaming.common import read_feed_stream
@@ -38,8 +38,7 @@ def merge_totals(spark: SparkSession, table_path: str, updates: DataFrame) -> No
         old = current.join(touched, MONTH, "left_semi").join(updates.select(H, S), [H, S], "left_anti")
         updates = old.select(*TOTAL_COLUMNS, MONTH).unionByName(updates)
     (
-        updates.checkpoint()
-        .repartition(F.col(MONTH))
+        by_partition(updates.checkpoint(), MONTH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)

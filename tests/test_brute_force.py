@@ -7,11 +7,12 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridcast.columns import H, S, TARGET
 from gridcast.operators import cleaning
 from gridcast.operators.joins import join_on
-from gridcast.operators.merge import current_readings, upsert_latest_readings
+from gridcast.operators.merge import current_readings, upsert_latest_readings, write_partitioned
 
 FAST = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 keys = st.sampled_from(["a", "b", "B", None])
@@ -92,3 +93,26 @@ def test_upsert_keeps_the_latest_arrival_whatever_the_batch_order(spark, reading
         if k not in latest or r[4] > latest[k][4]:
             latest[k] = r
     assert got == sorted(latest.values())
+
+
+def test_partitioned_writes_split_a_heavy_day_and_keep_light_days_whole(spark):
+    # Eight in ten rows fall on one day; the others spread over two more days.
+    day = F.when(F.col("id") % 10 < 8, F.lit("2024-01-01")).otherwise(
+        F.concat(F.lit("2024-01-0"), (F.col("id") % 10).cast("string")))
+    rows = spark.range(0, 400_000, numPartitions=8).select(day.cast("date").alias("day"), "id", F.rand(1).alias("x"))
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "512KB")
+    try:
+        table = os.path.join(tempfile.mkdtemp(prefix="gridcast-parts-"), "t")
+        write_partitioned(rows, table, "day")
+    finally:
+        spark.conf.set(key, before)
+    files = {
+        d: len([f for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")])
+        for d in os.listdir(table) if d.startswith("day=")
+    }
+    assert files["day=2024-01-01"] > 1
+    assert files["day=2024-01-08"] == files["day=2024-01-09"] == 1
+    back = spark.read.parquet(table)
+    assert back.count() == 400_000 and back.select("id").distinct().count() == 400_000
