@@ -116,3 +116,58 @@ def test_partitioned_writes_split_a_heavy_day_and_keep_light_days_whole(spark):
     assert files["day=2024-01-08"] == files["day=2024-01-09"] == 1
     back = spark.read.parquet(table)
     assert back.count() == 400_000 and back.select("id").distinct().count() == 400_000
+
+
+def test_windowed_stream_matches_watermark_rules_over_two_runs(spark):
+    from gridcast.streaming.common import feed_schema, run_available
+    from gridcast.streaming.windowed import start_windowed_readings_stream
+
+    schema = feed_schema("meter_readings")
+    names = [f.name for f in schema.fields]
+    day = dt.datetime(2024, 3, 10)
+
+    def reading(meter, mapping, hour, minute, actual):
+        ts = day + dt.timedelta(hours=hour, minutes=minute)
+        row = {"meter_id": meter, "BidMapping": mapping, "ts": ts, "actual": actual, "received_at": ts}
+        return tuple(row[n] for n in names)
+
+    first = [
+        reading(1, "a", h, m, float(h) if h % 3 else None)
+        for h in range(0, 10) for m in (0, 30)
+    ] + [reading(2, None, 4, 15, 2.5), reading(3, "b", 9, 59, float("nan"))]
+    # The second run brings rows behind the watermark (dropped), rows of windows
+    # still open (kept) and rows that move the watermark on.
+    second = [
+        reading(1, "a", 2, 10, 100.0), reading(2, "b", 6, 5, 7.0), reading(1, "a", 8, 45, 1.0),
+        reading(3, "b", 9, 1, 4.0), reading(2, None, 14, 0, 3.0), reading(1, "a", 12, 20, None),
+    ]
+    delay = dt.timedelta(hours=2)
+
+    watermark, kept = None, []
+    for batch in (first, second):
+        for r in batch:
+            row = dict(zip(names, r))
+            start = row["ts"].replace(minute=0, second=0, microsecond=0)
+            if watermark is None or start + dt.timedelta(hours=1) > watermark:
+                kept.append((start, row["BidMapping"], row["actual"]))
+        latest = max(dict(zip(names, r))["ts"] for r in batch) - delay
+        watermark = latest if watermark is None else max(watermark, latest)
+    expected = {}
+    for start, mapping, actual in kept:
+        if start + dt.timedelta(hours=1) <= watermark:
+            n, s = expected.get((start, mapping), (0, 0.0))
+            real = actual is not None and actual == actual
+            expected[(start, mapping)] = (n + 1, s + (actual if real else 0.0))
+
+    root = tempfile.mkdtemp(prefix="gridcast-windowed-")
+    inbox, out, ckpt = (os.path.join(root, n) for n in ("inbox", "out", "ckpt"))
+    for batch in (first, second):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(inbox)
+        run_available(start_windowed_readings_stream(spark, inbox, out, ckpt))
+    rows = spark.read.parquet(out).collect()
+    got = {(r["window_start"], r["BidMapping"]): (r["readings"], r["actual_sum"]) for r in rows}
+    assert len(got) == len(rows)
+    assert set(got) == set(expected)
+    for k, (n, s) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - s) < 1e-9, (k, got[k], (n, s))
+    assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) for r in rows)
