@@ -171,3 +171,31 @@ def test_windowed_stream_matches_watermark_rules_over_two_runs(spark):
     for k, (n, s) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - s) < 1e-9, (k, got[k], (n, s))
     assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=1) for r in rows)
+
+
+@FAST
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from(["train", "test"]),
+                          st.one_of(st.none(), vals), st.one_of(st.none(), vals)), max_size=12))
+def test_standardize_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(
+        [(T0 + dt.timedelta(hours=i), s, split, None if x is None else float(x), None if y is None else float(y))
+         for i, (s, split, x, y) in enumerate(rows)],
+        f"{H} timestamp_ntz, {S} string, split string, x double, y double",
+    )
+    got = {r[H]: (r["x"], r["y"]) for r in cleaning.standardize_features(df, ("x", "y")).collect()}
+
+    def scaled(sub, v, col):
+        train = [r[col] for r in rows if r[0] == sub and r[1] == "train" and r[col] is not None]
+        if v is None or not train:
+            return None
+        m = sum(train) / len(train)
+        sd = (sum((t - m) ** 2 for t in train) / len(train)) ** 0.5
+        return (v - m) / sd if min(train) < max(train) else v - m
+
+    assert len(got) == len(rows)
+    for i, (s, _, x, y) in enumerate(rows):
+        for col, v, g in ((2, x, got[T0 + dt.timedelta(hours=i)][0]), (3, y, got[T0 + dt.timedelta(hours=i)][1])):
+            want = scaled(s, v, col)
+            assert (g is None) == (want is None), (rows, i, col)
+            if want is not None:
+                assert abs(g - want) < 1e-9, (rows, i, col, g, want)
