@@ -8,6 +8,8 @@ more bits than allowed hold no close pair, and their whole groups are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from gridcast.llm.components import local_components
@@ -53,14 +55,32 @@ class GrayIndex:
         low, high = np.minimum.reduceat(labels, at), np.maximum.reduceat(labels, at)
         return np.where(low == high, low, -1)
 
-    def components(self, most: int) -> np.ndarray:
-        """Per fingerprint the position of one in its component, linked by ``most`` bits or fewer."""
+    def _linked(self, a: np.ndarray, b: np.ndarray, labels: np.ndarray, same: Callable | None) -> np.ndarray:
+        """Labels after linking close pairs; those that need a check get it while their ends are apart."""
+        if same is None:
+            return local_components(len(labels), a, b, labels)
+        while True:
+            apart = labels[a] != labels[b]
+            a, b = a[apart], b[apart]
+            if not len(a):
+                return labels
+            x, y = labels[a], labels[b]
+            _, once = np.unique(np.minimum(x, y) * len(labels) + np.maximum(x, y), return_index=True)
+            good = once[same(self.order[a[once]], self.order[b[once]])]
+            labels = local_components(len(labels), a[good], b[good], labels)
+            a, b = np.delete(a, once), np.delete(b, once)
+
+    def components(self, most: int, same: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+        """Per fingerprint the position of one in its component, linked by ``most`` bits or fewer.
+
+        ``same`` checks pairs of positions; only those it confirms are links.
+        """
         n = len(self.order)
         if not n:
             return np.zeros(0, np.int64)
         near = np.arange(n - 1)
         near = near[self._close(0, near, near + 1, most)]
-        labels = local_components(n, near, near + 1)
+        labels = self._linked(near, near + 1, np.arange(n), same)
         top = len(self.levels) - 1
         a, b = np.triu_indices(len(self.levels[top][0]))
         waiting = [(top, a, b)]
@@ -70,7 +90,7 @@ class GrayIndex:
             keep = self._close(depth, a, b, most) & ((united[a] != united[b]) | (united[a] < 0))
             a, b = a[keep], b[keep]
             if depth == 0:
-                labels = local_components(n, a, b, labels)
+                labels = self._linked(a, b, labels, same)
                 continue
             below = len(self.levels[depth - 1][0])
             for at in range(0, len(a), BLOCK // FAN_OUT**2):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import contamination, mixing, neighbours, pages, simhash, tokens, toxicity
+from gridcast.llm import backoff, contamination, lines, mixing, neighbours, pages, passages, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _in_training(doc_id: str = "doc_id"):
+def in_training(doc_id: str = "doc_id"):
     """Four fifths of the documents, by a checksum of their id; the rest is held out."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) != 0
 
@@ -40,9 +40,9 @@ def _in_training(doc_id: str = "doc_id"):
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score and offending words of every document; a fifth of the labels is held out."""
     docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
-    model = toxicity.fit_toxicity(docs, labels.filter(_in_training()))
+    model = toxicity.fit_toxicity(docs, labels.filter(in_training()))
     return toxicity.toxicity_scores(docs, model).select(
-        "doc_id", (~_in_training()).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending",
+        "doc_id", (~in_training()).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending",
     )
 
 
@@ -61,3 +61,20 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one by inner product, searched in all."""
     vectors = _table(spark, source_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text with one occurrence left of each group of equal or similar lines."""
+    found = lines.without_repeated_lines(_table(spark, source_dir, "documents").select("doc_id", "text"), counts=True)
+    return found.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stupid-backoff score and perplexity of every document against all others."""
+    return backoff.backoff_scores(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that passages from earlier text account for, and a digest of the rest."""
+    found = passages.repeated_spans(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "spans")

@@ -1,4 +1,4 @@
-"""Cutting the lineage of intermediate results in the cluster's shared folder."""
+"""Intermediate results in the folder that all executors share."""
 
 from __future__ import annotations
 
@@ -7,13 +7,18 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in ``spark.checkpoint.dir``, so lost executors cost no recomputation.
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder in ``spark.checkpoint.dir``.
 
     A session without that setting runs on one machine and gets a new local folder.
     """
-    spark: SparkSession = df.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so lost executors cost no recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()

@@ -47,29 +47,35 @@ def fingerprints(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     return texts.mapInArrow(compute, f"id {texts.schema['id'].dataType.simpleString()}, fingerprint long")
 
 
-def close_fingerprints(distinct: DataFrame, *, max_bits: int = MAX_BITS, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Links ``a``, ``b`` that connect all fingerprints of ``max_bits`` differing bits or fewer.
+def pigeonholes(rows: DataFrame, *, max_bits: int = MAX_BITS, cell_size: int = CELL_SIZE) -> DataFrame:
+    """The rows, with a ``fingerprint``, once for each ``cell`` in which to search for close ones.
 
-    Two such fingerprints agree on one of ``max_bits + 1`` blocks of bits, so each block's value
-    names a cell of fingerprints to search, by an index in Gray order. A cell returns a link
-    per fingerprint at most, never all its pairs. A cell over ``cell_size`` is split into
-    parts, and every pair of parts is searched by itself.
+    Two fingerprints of ``max_bits`` differing bits or fewer agree on one of ``max_bits + 1``
+    blocks of bits, so each block's value names a cell. A cell over ``cell_size`` is split into
+    parts, and every pair of parts is a cell by itself.
     """
     edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
     blocks = F.array(*(
         F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low) for low, high in zip(edges, edges[1:])
     ))
-    routed = distinct.select("fingerprint", F.posexplode(blocks).alias("block", "value"))
+    routed = rows.select("*", F.posexplode(blocks).alias("block", "value"))
     large = routed.groupBy("block", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > cell_size)
     parts = F.coalesce(F.ceil(F.col("n") / cell_size), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    cells = (
+    own = F.pmod(F.xxhash64(*rows.columns), F.col("parts")).cast("int")
+    return (
         routed.join(large, ["block", "value"], "left").withColumn("parts", parts).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("fingerprint", F.xxhash64("block", "value", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+        .select(*rows.columns, F.xxhash64("block", "value", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
         .repartition("cell")
     )
 
+
+def close_fingerprints(distinct: DataFrame, *, max_bits: int = MAX_BITS, cell_size: int = CELL_SIZE) -> DataFrame:
+    """Links ``a``, ``b`` that connect all fingerprints of ``max_bits`` differing bits or fewer.
+
+    Each cell is searched by an index in Gray order and returns a link per fingerprint at
+    most, never all its pairs.
+    """
     def search(batches):
         batches = [b for b in batches if b.num_rows]
         if batches:
@@ -79,7 +85,7 @@ def close_fingerprints(distinct: DataFrame, *, max_bits: int = MAX_BITS, cell_si
             linked = found != values
             yield pa.RecordBatch.from_arrays([pa.array(values[linked]), pa.array(found[linked])], ["a", "b"])
 
-    return cells.mapInArrow(search, "a long, b long")
+    return pigeonholes(distinct, max_bits=max_bits, cell_size=cell_size).mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(

@@ -111,6 +111,13 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run ``words[start:end]`` of word hashes, of any length."""
+    up, down = _powers(len(words) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:-1], dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def sequence_starts(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word of every run of ``length`` words inside one text, and that text."""
     counts = np.maximum(np.diff(first) - length + 1, 0)
