@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -66,10 +67,26 @@ def pigeonholes(rows: DataFrame, *, max_bits: int = MAX_BITS, cell_size: int = C
         routed.join(large, ["block", "value"], "left").withColumn("parts", parts).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(*rows.columns, F.xxhash64("block", "value", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
-        .repartition("cell")
+        .repartition("cell").sortWithinPartitions("cell")
     )
 
 
+def whole_cells(batches: Iterator[pa.RecordBatch], rows: int = CELL_SIZE) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that never cut a cell; the batches come sorted by ``cell``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = batch["cell"][-1].as_py()
+        cut = int(np.argmax(batch["cell"].to_numpy() == last))
+        if sum(b.num_rows for b in waiting) + cut >= rows and (cut or waiting[-1]["cell"][-1].as_py() != last):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting, batch = [], batch.slice(cut)
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def close_fingerprints(distinct: DataFrame, *, max_bits: int = MAX_BITS, cell_size: int = CELL_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints of ``max_bits`` differing bits or fewer.
 
@@ -77,9 +94,7 @@ def close_fingerprints(distinct: DataFrame, *, max_bits: int = MAX_BITS, cell_si
     most, never all its pairs.
     """
     def search(batches):
-        batches = [b for b in batches if b.num_rows]
-        if batches:
-            rows = pa.Table.from_batches(batches)
+        for rows in whole_cells(batches):
             values = rows["fingerprint"].to_numpy()
             found = values[GrayIndex(rows["cell"].to_numpy(), values.view(np.uint64)).components(max_bits)]
             linked = found != values

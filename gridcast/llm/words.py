@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
