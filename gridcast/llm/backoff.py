@@ -20,7 +20,10 @@ BACKOFF = 0.4
 
 
 def _ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text of every n-gram up to ``order``, shortest first; the empty one stands before each word."""
+    """Hash and text of every n-gram up to ``order``, shortest first; the empty one stands before each word.
+
+    Hashes have 48 bits: among 10**12 different n-grams about one in 300 shares its count with another.
+    """
     hashes = words.hashes()
     found = [np.zeros(len(hashes), np.uint64)]
     texts = [np.repeat(np.arange(len(words.counts)), words.counts)]
@@ -28,7 +31,7 @@ def _ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
         at, text = sequence_starts(words.first, n)
         found.append(mixed(sequence_hashes(hashes, n)[at] + np.uint64(n)))
         texts.append(text)
-    return np.concatenate(found), np.concatenate(texts)
+    return np.concatenate(found) & np.uint64(2**64 - 2**16), np.concatenate(texts)
 
 
 def _summed(hashes: np.ndarray, counts: np.ndarray, _: np.ndarray) -> np.ndarray:
