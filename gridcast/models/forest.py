@@ -27,6 +27,8 @@ from gridcast.session import ensure_checkpoint_dir
 DEFAULT_TREES = 50
 DEFAULT_DEPTH = 8
 DEFAULT_SEED = 17
+#: Partitions of the training rows; a fixed number, so that a model can be fitted again.
+FIT_PARTITIONS = 64
 GRID = ((20, 5), (20, 8), (50, 5), (50, 8))
 
 
@@ -58,11 +60,21 @@ def forest_pipeline(spec: ForestSpec, n_substations: int) -> Pipeline:
     return Pipeline(stages=[indexer, assembler, forest])
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt and sorted by their keys, whatever the session's shuffle settings.
+
+    The forest samples rows per partition and position, so the same seed and
+    rows give the same model only if both are fixed.
+    """
+    keys = [c for c in (H, S) if c in rows.columns] or rows.columns
+    return rows.repartition(FIT_PARTITIONS, *keys).sortWithinPartitions(*keys, *[c for c in rows.columns if c not in keys])
+
+
 def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineModel:
     """Fit the pooled forest on complete training rows."""
     ensure_checkpoint_dir(train.sparkSession)
     n_subs = train.select(S).distinct().count()
-    return forest_pipeline(spec, n_subs).fit(train)
+    return forest_pipeline(spec, n_subs).fit(in_fixed_order(train))
 
 
 def train_model(
@@ -107,13 +119,13 @@ def grid_search(
 
     ``train`` holds training hours only; the fit and validation sets are cut
     from it by time, so no test hour is seen. Grid points are fitted as
-    concurrent Spark jobs over a cached fit set. Returns the table
+    concurrent Spark jobs over the training rows, cached once. Returns the table
     ``num_trees, max_depth, validation_rmse, chosen`` and the refitted model.
     """
     spark = train.sparkSession
     vs = ntz(validation_start)
-    fit_rows = train.where(F.col(H) < vs).persist()
-    val_rows = train.where(F.col(H) >= vs).persist()
+    train = in_fixed_order(train).persist()
+    fit_rows, val_rows = train.where(F.col(H) < vs), train.where(F.col(H) >= vs)
     try:
         n_subs = train.select(S).distinct().count()
 
@@ -124,14 +136,13 @@ def grid_search(
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = list(pool.map(score, grid))
+        ranked = sorted(results, key=lambda r: (float("inf") if r[2] is None else r[2], r[0], r[1]))
+        best = ranked[0]
+        model = forest_pipeline(ForestSpec(best[0], best[1], seed), n_subs).fit(train)
     finally:
-        fit_rows.unpersist()
-        val_rows.unpersist()
-    ranked = sorted(results, key=lambda r: (float("inf") if r[2] is None else r[2], r[0], r[1]))
-    best = ranked[0]
+        train.unpersist()
     table = spark.createDataFrame(
         [(t, d, v, (t, d) == best[:2]) for t, d, v in results],
         "num_trees int, max_depth int, validation_rmse double, chosen boolean",
     )
-    model = forest_pipeline(ForestSpec(best[0], best[1], seed), n_subs).fit(train)
     return table, model

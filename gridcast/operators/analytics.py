@@ -183,7 +183,7 @@ def zone_share_daily(totals: DataFrame, metadata: DataFrame, zonal_demand: DataF
     """Daily metered energy of each substation as a share of its load zone's daily demand.
 
     A substation listed in two zones gets a row per zone; days without demand
-    data have a null share.
+    data have a null share. Repeated demand rows of a zone and hour count once.
     """
     from gridcast.operators.align import zone_map
 
@@ -191,8 +191,8 @@ def zone_share_daily(totals: DataFrame, metadata: DataFrame, zonal_demand: DataF
     zones = broadcast_if_bounded(zone_map(metadata), source=metadata)
     demand = (
         zonal_demand.where(F.col("zone").isNotNull())
-        .groupBy("zone", F.to_date(H).alias("day"))
-        .agg(F.sum(nan_to_null("zonal_demand")).alias("zone_demand"))
+        .groupBy("zone", H).agg(F.max(nan_to_null("zonal_demand")).alias("hour_demand"))
+        .groupBy("zone", F.to_date(H).alias("day")).agg(F.sum("hour_demand").alias("zone_demand"))
     )
     rows = daily.join(zones, S, "inner").join(demand, ["zone", "day"], "left")
     d = F.col("zone_demand")

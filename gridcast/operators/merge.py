@@ -38,7 +38,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or ``None`` if nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -24,8 +24,8 @@ def feed_quality(raw: DataFrame, feed: str, measure: str, ts: str = "ts") -> Dat
     groups = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.lit(feed).alias("feed"),
-        F.sum("_n").cast("bigint").alias("row_count"),
-        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("repeated_rows"),
         F.coalesce(F.sum(F.when(is_missing(measure), F.col("_n"))), F.lit(0)).cast("bigint").alias("missing_measure"),
         F.min(ts).alias("min_ts"),
         F.max(ts).alias("max_ts"),
@@ -78,7 +78,7 @@ def restated_readings(raw_readings: DataFrame) -> DataFrame:
     return (
         raw_readings.groupBy("meter_id", "ts")
         .agg(
-            F.count_distinct("received_at").alias("versions"),
+            F.size(F.collect_set("received_at")).cast("bigint").alias("versions"),
             F.min_by(a, F.col("received_at")).alias("first_actual"),
             F.max_by(a, F.col("received_at")).alias("last_actual"),
         )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import add_hours
+from gridcast.functions.values import nan_to_null
 from gridcast.sources.feeds import HOUR_COLUMNS
 
 REPORT_DATE_FORMAT = "yyyy-MM-dd"
@@ -39,6 +40,16 @@ def unpivot_hourly(reports: DataFrame, fmt: str = REPORT_DATE_FORMAT) -> DataFra
     )
 
 
+def latest_reports(publications: DataFrame) -> DataFrame:
+    """Of each report, one settlement point and day, the publication with the greatest ``published_at``.
+
+    It replaces earlier ones as a whole: an hour it leaves empty stays empty.
+    """
+    hours = F.struct(*[nan_to_null(c).alias(c) for c in HOUR_COLUMNS])
+    latest = publications.groupBy("settlement_point", "dispatch_date").agg(F.max_by(hours, F.col("published_at")).alias("_r"))
+    return latest.select("dispatch_date", "settlement_point", "_r.*")
+
+
 def sort_by_time(hourly: DataFrame) -> DataFrame:
     """Ascending by ``dispatch_date``, missing last (ties broken by settlement point)."""
     return hourly.orderBy(F.asc_nulls_last("dispatch_date"), F.asc_nulls_last("settlement_point"))

@@ -131,6 +131,10 @@ UNPIVOT_DAILY_REPORTS = (
 
 PREPROCESS_DAILY_REPORTS = UNPIVOT_DAILY_REPORTS
 
+DAILY_REPORTS_LATEST = UNPIVOT_DAILY_REPORTS.replace("FROM daily_reports", """FROM (
+    SELECT * FROM report_publications
+    QUALIFY row_number() OVER (PARTITION BY settlement_point, dispatch_date ORDER BY published_at DESC) = 1)""")
+
 REPORT_SUBSTATION_TOTALS = _with(MAPS, f"rep AS ({UNPIVOT_DAILY_REPORTS})") + """
 SELECT r.dispatch_date AS ts_hour_floor, m.Substation,
        coalesce(sum(r.actual), 0.0) AS actuals_substation_total
@@ -435,6 +439,7 @@ SELECT d.Substation, z.zone, d.day, d.energy, dm.zone_demand,
 FROM (SELECT Substation, CAST(ts_hour_floor AS DATE) AS day, sum(actuals_substation_total) AS energy
       FROM totals GROUP BY 1, 2) d
 JOIN zmap z ON d.Substation = z.Substation
-LEFT JOIN (SELECT zone, CAST(ts AS DATE) AS day, sum({_nn('zonal_demand')}) AS zone_demand
-           FROM zonal_demand WHERE zone IS NOT NULL GROUP BY 1, 2) dm
+LEFT JOIN (SELECT zone, CAST(ts AS DATE) AS day, sum(hour_demand) AS zone_demand
+           FROM (SELECT zone, ts, max({_nn('zonal_demand')}) AS hour_demand
+                 FROM zonal_demand WHERE zone IS NOT NULL GROUP BY 1, 2) GROUP BY 1, 2) dm
   ON z.zone = dm.zone AND d.day = dm.day"""

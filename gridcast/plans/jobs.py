@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.columns import FEATURES, H, S, TARGET
+from gridcast.functions.time import ceil_hour, to_ntz_value
 from gridcast.models import forest, group_forest
 from gridcast.operators import align, analytics, cleaning, merge, quality, reshape, rollup, scope, selection
 from gridcast.plans.params import Span, default_validation_start, resolve_span
@@ -119,7 +121,7 @@ def preprocess_daily_reports(
     """Unpivot, sort by time (missing last) and write the same CSV to two folders.
 
     The sorted rows are persisted for the two writes so the sort runs once; the
-    returned DataFrame is the first folder read back.
+    returned DataFrame is the first folder read back, in the same order.
     """
     first_output = first_output or fresh_dir(spark, "actuals_csv")
     second_output = second_output or fresh_dir(spark, "actuals_csv")
@@ -129,7 +131,7 @@ def preprocess_daily_reports(
         reshape.write_actuals_csv(hourly, second_output)
     finally:
         hourly.unpersist()
-    return (
+    return reshape.sort_by_time(
         spark.read.schema("dispatch_date timestamp_ntz, settlement_point string, actual double")
         .option("header", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
@@ -137,6 +139,11 @@ def preprocess_daily_reports(
     )
 
 
+def daily_reports_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly actuals of the latest publication of each daily report, so revisions replace earlier values."""
+    return reshape.unpivot_hourly(reshape.latest_reports(spark.read.parquet(table_path(source_dir, "report_publications"))))
+
+
 def report_substation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly generation per substation from the daily reports."""
     return rollup.report_substation_totals(unpivot_daily_reports(spark, source_dir), _metadata(spark, source_dir))
@@ -499,8 +506,13 @@ def train_forest(
     return spark.read.parquet(predictions_output)
 
 
-def forecast_generation(spark: SparkSession, source_dir: str, start=None, cutoff=None, end=None) -> DataFrame:
-    """Predicted total per substation and test hour from a forest fitted on the training hours."""
+def forecast_generation(
+    spark: SparkSession, source_dir: str, start=None, cutoff=None, end=None, model: PipelineModel | None = None
+) -> DataFrame:
+    """Predicted total per substation and test hour from ``model``, or from a forest fitted on the training hours."""
+    if model is not None:
+        rows = _model_split(spark, source_dir, _span(spark, source_dir, start, end, cutoff))
+        return forest.forecast(model, rows.where(F.col("split") == "test")).select(H, S, "prediction")
     return train_forest(spark, source_dir, start, cutoff, end).select(H, S, "prediction")
 
 
@@ -577,12 +589,10 @@ def forecast_run(
     The window defaults to the test hours (cutoff to end). Rows missing any
     model input are not scored.
     """
-    from pyspark.ml import PipelineModel
-
     span = _span(spark, source_dir)
     lo = span.cutoff if window_from is None else window_from
     hi = span.end if window_to is None else window_to
-    window = resolve_span(None, lo, hi)
+    window = resolve_span(None, ceil_hour(to_ntz_value(lo)), hi)
     table = _feature_table(spark, source_dir, window, windowed=True)
     rows = table.where(_complete_inputs())
     predictions = forest.forecast(PipelineModel.load(model_path), rows).select(H, S, "prediction")
