@@ -283,7 +283,7 @@ def substation_feature_table(spark: SparkSession, source_dir: str, start=None, e
     """Build the fleet-wide feature table in one job and store it, partitioned by month, at ``output``.
 
     Returns the stored rows; ``gridcast.operators.merge.replace_hours`` can later
-    refresh a window of it in place.
+    refresh a window of it.
     """
     span = _span(spark, source_dir, start, end)
     output = output or fresh_dir(spark, "feature_table")
@@ -640,7 +640,7 @@ def refresh_feature_window(
 
     Hours outside the window are left untouched and a rerun leaves the same
     table. Only the feeds' rows inside the window are read (pushed-down
-    filters), and only the month partitions overlapping it are rewritten.
+    filters), and only the window's rows are written.
     """
     span = _span(spark, source_dir, start, end)
     window = resolve_span(None, window_from, window_to)

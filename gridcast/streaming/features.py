@@ -4,11 +4,12 @@ The feeds are read as one stream: each is mapped to a common layout (its key
 columns plus one ``value`` measure, tagged with the feed name) and the six
 streams are unioned. Every micro-batch is handled in two idempotent steps:
 
-1. land the batch's rows in a landing table partitioned by feed, day and batch
-   id (a replayed batch overwrites its own partitions and nothing else);
+1. land the batch's rows in a landing table partitioned by day and batch id (a
+   replayed batch overwrites its own partitions and nothing else);
 2. recompute the feature rows of the days the batch touched from everything
    landed for those days, and replace those day partitions of the feature
-   table.
+   table. Only these days' folders are listed and read. If this is interrupted,
+   the replayed batch recomputes the same days from the landing table.
 
 Every join of the feature table is on the hour, so a day's rows depend only on
 that day's feed rows and recomputing a day is exact; late rows simply touch an
@@ -26,7 +27,7 @@ from gridcast.columns import FEATURE_TABLE_COLUMNS, H
 from gridcast.functions.time import hour_floor
 from gridcast.functions.values import nan_to_null
 from gridcast.operators.align import substation_feature_table
-from gridcast.operators.merge import DAY, by_partition
+from gridcast.operators.merge import DAY, by_partition, write_partitioned
 from gridcast.sources.feeds import FEEDS
 from gridcast.sources.tables import GridFeeds
 from gridcast.streaming.common import read_feed_stream
@@ -66,15 +67,14 @@ def refresh_days(spark: SparkSession, landing: str, table_path: str, metadata: D
     """Rebuild the feature rows of ``days`` from the landing table and replace those partitions."""
     if not days:
         return
-    landed = spark.read.parquet(landing).where(F.col(DAY).isin(list(days)))
+    landed = spark.read.option("basePath", landing).parquet(*(f"{landing}/{DAY}={d}" for d in days))
     rows = substation_feature_table(feeds_from_landing(landed, metadata), start, end)
-    (
-        by_partition(rows.select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY)), DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(table_path)
-    )
+    write_partitioned(rows.select(*FEATURE_TABLE_COLUMNS, F.to_date(H).alias(DAY)), table_path, DAY)
+
+
+def read_features(spark: SparkSession, table_path: str) -> DataFrame:
+    """The feature table that the stream keeps current."""
+    return spark.read.parquet(table_path).select(*FEATURE_TABLE_COLUMNS)
 
 
 def start_feature_stream(
@@ -102,14 +102,17 @@ def start_feature_stream(
         arrivals = arrivals.unionByName(s)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn(DAY, F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
-        (
-            landed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed", DAY, "batch_id")
-            .parquet(landing)
-        )
-        days = [r[DAY] for r in landed.select(DAY).where(F.col(DAY).isNotNull()).distinct().collect()]
+        landed = batch.withColumn(DAY, F.to_date("ts")).withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            (
+                by_partition(landed, DAY).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(DAY, "batch_id")
+                .parquet(landing)
+            )
+            days = [r[DAY] for r in landed.select(DAY).where(F.col(DAY).isNotNull()).distinct().collect()]
+        finally:
+            landed.unpersist()
         refresh_days(spark, landing, table_path, metadata, days, start, end)
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

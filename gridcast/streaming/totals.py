@@ -4,9 +4,10 @@ Readings are mapped to substations with a stream-static join against the
 (broadcast) mapping table, then summed per substation-hour by Spark's stateful
 aggregation, whose state store is part of the checkpoint. In update mode each
 micro-batch emits the full new total of every substation-hour it touched;
-``foreachBatch`` writes those rows into the totals table by replacing the month
-partitions they fall in, which is idempotent, so a replayed batch after a
-restart changes nothing. No watermark: a reading however late still updates
+``foreachBatch`` appends those rows to the totals table under the batch's number,
+and reading takes each substation-hour's total from the last batch that has it.
+Nothing stored is removed, so an interrupted batch loses nothing, and its replay
+brings the same totals again. No watermark: a reading however late still updates
 its hour, and state holds one row per substation-hour.
 """
 
@@ -20,30 +21,16 @@ from gridcast.columns import H, S, TARGET
 from gridcast.functions.time import hour_floor
 from gridcast.functions.values import nan_to_null
 from gridcast.operators.joins import broadcast_if_bounded, join_on
-from gridcast.operators.merge import MONTH, by_partition, month_of, read_table
 from gridcast.operators.rollup import distinct_bid_mappings
-from gridcast.session import ensure_checkpoint_dir
 from gridcast.streaming.common import read_feed_stream
 
 TOTAL_COLUMNS = (H, S, TARGET)
 
 
-def merge_totals(spark: SparkSession, table_path: str, updates: DataFrame) -> None:
-    """Replace stored totals by ``updates`` (full values per key), rewriting touched months only."""
-    ensure_checkpoint_dir(spark)
-    updates = updates.select(*TOTAL_COLUMNS, month_of(H).alias(MONTH))
-    current = read_table(spark, table_path)
-    if current is not None:
-        touched = broadcast_if_bounded(updates.select(MONTH).distinct())
-        old = current.join(touched, MONTH, "left_semi").join(updates.select(H, S), [H, S], "left_anti")
-        updates = old.select(*TOTAL_COLUMNS, MONTH).unionByName(updates)
-    (
-        by_partition(updates.checkpoint(), MONTH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(table_path)
-    )
+def append_totals(table_path: str, updates: DataFrame, batch_id: int) -> None:
+    """Add a batch's totals (full values per key); they take the place of earlier batches' ones."""
+    rows = updates.select(*TOTAL_COLUMNS, F.lit(batch_id).cast("long").alias("batch"))
+    rows.hint("rebalance").write.mode("append").partitionBy("batch").parquet(table_path)
 
 
 def start_totals_stream(
@@ -67,7 +54,7 @@ def start_totals_stream(
     out = totals.select(H, S, F.coalesce(F.col("_sum"), F.lit(0.0)).alias(TARGET))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_totals(spark, table_path, batch)
+        append_totals(table_path, batch, batch_id)
 
     writer = (
         out.writeStream.outputMode("update")
@@ -79,4 +66,7 @@ def start_totals_stream(
 
 
 def read_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*TOTAL_COLUMNS)
+    """The current total of every substation-hour."""
+    schema = f"{H} timestamp_ntz, {S} string, {TARGET} double, batch long"
+    stored = spark.read.schema(schema).parquet(table_path)
+    return stored.groupBy(H, S).agg(F.max_by(TARGET, "batch").alias(TARGET))
