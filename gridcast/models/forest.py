@@ -1,8 +1,9 @@
 """Pooled random-forest regression with MLlib.
 
 One forest is fitted for the whole fleet: the five numeric features plus the
-substation as a categorical input (indexed, with ``maxBins`` raised to the
-number of substations). Fitting and scoring are distributed MLlib jobs; the
+substation as a categorical input. Its index is split into digits of
+``CATEGORIES`` values, one categorical column each, so the bins of a split and
+their memory do not grow with the fleet. Fitting and scoring are distributed MLlib jobs; the
 driver only holds the trees. Rows must be complete, since the assembler fails
 on nulls, and only training hours are ever fitted, scaled or tuned on.
 """
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ DEFAULT_DEPTH = 8
 DEFAULT_SEED = 17
 #: Partitions of the training rows; a fixed number, so that a model can be fitted again.
 FIT_PARTITIONS = 64
+#: Values per categorical column of the substation's index.
+CATEGORIES = 64
 GRID = ((20, 5), (20, 8), (50, 5), (50, 8))
 
 
@@ -43,21 +46,28 @@ class ForestSpec:
 
 def forest_pipeline(spec: ForestSpec, n_substations: int) -> Pipeline:
     indexer = StringIndexer(inputCol=S, outputCol="_sub_idx", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*spec.features, "_sub_idx"], outputCol="_features")
+    # Substations not seen in fitting share the index after the last one.
+    digits = [f"_sub_digit_{i}" for i in range(next(k for k in range(1, 12) if CATEGORIES**k > n_substations))]
+    split = SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"string(bigint(_sub_idx) div {CATEGORIES**i} % {CATEGORIES}) AS {d}" for i, d in enumerate(digits)
+    ) + " FROM __THIS__")
+    codes = [f"{d}_idx" for d in digits]
+    categories = StringIndexer(inputCols=digits, outputCols=codes, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*spec.features, *codes], outputCol="_features")
     forest = RandomForestRegressor(
         featuresCol="_features",
         labelCol=spec.label,
         predictionCol="prediction",
         numTrees=spec.num_trees,
         maxDepth=spec.max_depth,
-        maxBins=max(32, n_substations + 2),
+        maxBins=CATEGORIES + 1,
         seed=spec.seed,
         # Larger per-pass node batches and cached node ids halve the number of
         # passes over the data for deep forests, without changing the model.
         maxMemoryInMB=1024,
         cacheNodeIds=True,
     )
-    return Pipeline(stages=[indexer, assembler, forest])
+    return Pipeline(stages=[indexer, split, categories, assembler, forest])
 
 
 def in_fixed_order(rows: DataFrame) -> DataFrame:
@@ -101,7 +111,7 @@ def train_model(
 
 def forecast(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Score rows with a fitted pipeline: their columns plus ``prediction``."""
-    return model.transform(rows).drop("_sub_idx", "_features")
+    return model.transform(rows).select(*rows.columns, "prediction")
 
 
 def rmse(scored: DataFrame, label: str = TARGET) -> float | None:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.columns import TARGET
-from gridcast.models import group_forest
+from gridcast.models import forest, group_forest
 from gridcast.plans import jobs
 from tests.support import data_dir
 
@@ -72,4 +72,18 @@ def test_train_model_discovers_numeric_features(spark, sf):
 
     split = jobs.train_test_split(spark, sf)
     model = train_model(split.where(F.col("split") == "train"), drop_cols=["zone", "split"])
-    assert model.stages[1].getInputCols()[:5] == ["voltage", "lmp", "renew_forecast_substation_total", "zonal_demand", "zonal_lmp"]
+    assert model.stages[-2].getInputCols()[:5] == ["voltage", "lmp", "renew_forecast_substation_total", "zonal_demand", "zonal_lmp"]
+
+
+def test_the_forest_tells_many_substations_apart_with_a_fixed_number_of_bins(spark):
+    # Substation i produces i % 7 at all hours; 150 of them need two categorical columns.
+    rows = spark.range(0, 1500).selectExpr(
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, int(id div 150)) AS ts_hour_floor",
+        "concat('S', id % 150) AS Substation", "double(id % 150 % 7) AS actuals_substation_total",
+        "1D AS voltage", "1D AS lmp", "1D AS renew_forecast_substation_total", "1D AS zonal_demand", "1D AS zonal_lmp",
+    )
+    model = forest.fit_forest(rows, forest.ForestSpec(num_trees=10, max_depth=10))
+    assert model.stages[-1].getMaxBins() == 65
+    scored = forest.forecast(model, rows)
+    assert scored.columns == [*rows.columns, "prediction"]
+    assert forest.rmse(scored) < 1.5  # the mean's error is 2
