@@ -155,10 +155,10 @@ def _read_groups(spark: SparkSession, paths: Sequence[str], fmt: str | None) ->
     for p in paths:
         f = _format_of(p, fmt)
         schema = _reader(spark, f).load(p).schema
-        key = (f, tuple(schema.fieldNames()))
+        key = (f, schema.simpleString())
         groups.setdefault(key, (schema, []))[1].append(p)
     # Paths of one layout are read together with the layout already found.
-    return [(list(cols), _reader(spark, f).schema(schema).load(ps)) for (f, cols), (schema, ps) in groups.items()]
+    return [(schema.fieldNames(), _reader(spark, f).schema(schema).load(ps)) for (f, _), (schema, ps) in groups.items()]
 
 
 def _hour_window(ts: Column, hours: tuple | None) -> Column | None:

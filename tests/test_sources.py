@@ -87,3 +87,12 @@ def test_plain_hour_headers_load_with_a_pattern(spark):
     loaded = feeds.load_daily_reports(spark, [path], hour_column="{}")
     assert loaded.count() == reports.count()
     assert loaded.columns[2:] == [f"hour_{i}" for i in range(24)]
+
+
+def test_files_with_int_and_bigint_keys_load_as_one_feed(spark, tmp_path):
+    paths = [str(tmp_path / t) for t in ("int", "bigint")]
+    for i, p in enumerate(paths):
+        spark.sql(f"SELECT timestamp_ntz'2024-01-01 00:30:00' AS ts, {os.path.basename(p)}({i}) AS unit_id, 1.5D AS renew_forecast").write.parquet(p)
+    rows = feeds.load_renew_feed(spark, paths)
+    assert dict(rows.dtypes)["unit_id"] == "bigint"
+    assert sorted(r["unit_id"] for r in rows.collect()) == [0, 1]
