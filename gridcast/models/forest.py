@@ -10,6 +10,7 @@ on nulls, and only training hours are ever fitted, scaled or tuned on.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -156,3 +157,33 @@ def grid_search(
         "num_trees int, max_depth int, validation_rmse double, chosen boolean",
     )
     return table, model
+
+
+def walk_forward(rows: DataFrame, start: dt.datetime, end: dt.datetime, folds: int, spec: ForestSpec = ForestSpec()) -> DataFrame:
+    """Refit before each of ``folds`` evenly spaced cutoffs and score the hours up to the next one.
+
+    ``rows`` are complete. Returns per fold its cutoff, the training and test rows, and the RMSE
+    of the forest and of the mean training total; both errors are null without rows of either kind.
+    """
+    hours = max(0, (end - start) // dt.timedelta(hours=1))
+    cutoffs = [start + dt.timedelta(hours=i * hours // (folds + 1)) for i in range(1, folds + 1)]
+    rows = in_fixed_order(rows.where((F.col(H) >= ntz(start)) & (F.col(H) <= ntz(end)))).persist()
+
+    def score(i: int):
+        train, test = rows.where(F.col(H) < ntz(cutoffs[i])), rows.where(F.col(H) >= ntz(cutoffs[i]))
+        if i + 1 < folds:
+            test = test.where(F.col(H) < ntz(cutoffs[i + 1]))
+        (n_train, mean), n_test = train.agg(F.count(F.lit(1)), F.avg(spec.label)).first(), test.count()
+        errors = (None, None)
+        if n_train and n_test:
+            scored = fit_forest(train, spec).transform(test)
+            errors = scored.agg(*[F.sqrt(F.avg((p - F.col(spec.label)) ** 2)) for p in (F.col("prediction"), F.lit(mean))]).first()
+        return i + 1, cutoffs[i], n_train, n_test, *errors
+
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            results = list(pool.map(score, range(folds)))
+    finally:
+        rows.unpersist()
+    columns = "fold int, cutoff timestamp_ntz, train_rows long, test_rows long, rmse double, baseline_rmse double"
+    return rows.sparkSession.createDataFrame(results, columns)

@@ -55,8 +55,11 @@ def substation_hour_grid(metadata: DataFrame, start, end) -> DataFrame:
 
 
 def _voltages_on_spine(voltages: DataFrame, start, end) -> DataFrame:
+    return _on_spine(voltages.select(H, S, nan_to_null("voltage").alias("voltage")), start, end)
+
+
+def _on_spine(rows: DataFrame, start, end) -> DataFrame:
     start, end = to_ntz_value(start), to_ntz_value(end)
-    rows = voltages.select(H, S, nan_to_null("voltage").alias("voltage"))
     if start > end or floor_hour_value(start) != start:
         # Spine hours then keep the start's minutes, which no floored hour has.
         return rows.where(F.lit(False))
@@ -150,10 +153,33 @@ def substation_feature_table(feeds, start, end) -> DataFrame:
     every row's substation comes from the metadata.
     """
     totals = substation_actual_totals(feeds.readings, feeds.metadata)
-    rows = actuals_with_voltages(totals, feeds.voltages, start, end)
+    rows = _with_market_feeds(actuals_with_voltages(totals, feeds.voltages, start, end), feeds)
+    return rows.select(*FEATURE_TABLE_COLUMNS)
+
+
+def feature_table_all_measures(feeds, start, end) -> DataFrame:
+    """The feature table with every measure of ``feeds.voltages``, a station feed, in place of ``voltage``.
+
+    The measures travel through the joins as one struct, so no name can clash on the way. A
+    measure named like a column of another feed gets the suffix ``_x``, the other ``_y``; the
+    total, which is joined before the measures, gets ``_x`` itself.
+    """
+    measures = [c for c in feeds.voltages.columns if c not in (H, S)]
+    snapshots = _on_spine(feeds.voltages.select(H, S, F.struct(*[F.col(f"`{c}`") for c in measures]).alias("_measures")), start, end)
+    totals = substation_actual_totals(feeds.readings, feeds.metadata)
+    rows = _with_market_feeds(totals.join(snapshots, [H, S], "left"), feeds)
+    later = [c for c in FEATURE_TABLE_COLUMNS if c not in (H, S, TARGET, "voltage")]
+    return rows.select(
+        H, S, F.col(TARGET).alias(TARGET + "_x" * (TARGET in measures)),
+        *[F.col("_measures")[c].alias(c + ("_y" if c == TARGET else "_x" * (c in later))) for c in measures],
+        *[F.col(c).alias(c + "_y" * (c in measures)) for c in later],
+    )
+
+
+def _with_market_feeds(rows: DataFrame, feeds) -> DataFrame:
+    """``rows`` per substation-hour with prices, renewable forecasts and the zone's series."""
     rows = features_with_prices(rows, substation_prices(feeds.nodal_prices, feeds.metadata))
     rows = features_with_renew(rows, substation_renew_totals(feeds.renew, feeds.metadata))
     rows = attach_zone(rows, feeds.metadata)
     rows = attach_zonal(rows, feeds.zonal_demand, "zonal_demand")
-    rows = attach_zonal(rows, feeds.zonal_prices, "zonal_lmp")
-    return rows.select(*FEATURE_TABLE_COLUMNS)
+    return attach_zonal(rows, feeds.zonal_prices, "zonal_lmp")

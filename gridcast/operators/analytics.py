@@ -200,3 +200,25 @@ def zone_share_daily(totals: DataFrame, metadata: DataFrame, zonal_demand: DataF
         S, "zone", "day", "energy", "zone_demand",
         F.when(d.isNotNull() & (d != 0), F.col("energy") / d).alias("share"),
     )
+
+
+def zone_net_load(zonal_demand: DataFrame, renew: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Per zone and hour: demand less the wind and solar output forecast for the zone's units.
+
+    Repeated rows count once: demand and each unit's forecast are means, and a unit belongs to
+    a zone and fuel once. A fuel without any forecast stays null and subtracts nothing.
+    """
+    fuel = F.upper("fuel_type")
+    units = metadata.select("unit_id", "zone", fuel.alias("fuel")).where(F.col("fuel").isin("WIND", "SOLAR") & F.col("zone").isNotNull()).distinct()
+    forecasts = renew.groupBy("unit_id", H).agg(F.avg(nan_to_null("renew_forecast")).alias("forecast"))
+    of = lambda name: F.sum(F.when(F.col("fuel") == name, F.col("forecast")))
+    output = forecasts.join(broadcast_if_bounded(units, source=metadata), "unit_id").groupBy("zone", H).agg(
+        of("WIND").alias("wind_forecast"), of("SOLAR").alias("solar_forecast"),
+    )
+    demand = zonal_demand.where(F.col("zone").isNotNull()).groupBy("zone", H).agg(F.avg(nan_to_null("zonal_demand")).alias("zonal_demand"))
+    known = F.coalesce("wind_forecast", "solar_forecast").isNotNull()
+    subtracted = F.coalesce("wind_forecast", F.lit(0.0)) + F.coalesce("solar_forecast", F.lit(0.0))
+    return demand.where("zonal_demand is not null").join(output, ["zone", H], "left").select(
+        "zone", H, "zonal_demand", "wind_forecast", "solar_forecast",
+        F.when(known, F.col("zonal_demand") - subtracted).alias("net_load"),
+    )

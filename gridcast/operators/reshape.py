@@ -65,5 +65,6 @@ def write_actuals_csv(hourly: DataFrame, path: str) -> None:
         # Settlement points are copied exactly; the CSV writer trims by default.
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .csv(path)
     )

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.columns import H, RENEW_TOTAL, S, TARGET
-from gridcast.functions.values import nan_to_null
+from gridcast.functions.time import hour_floor
+from gridcast.functions.values import case_key, nan_to_null
 from gridcast.operators.joins import broadcast_if_bounded, join_on
 
 MAPPING_COLUMNS = ("ResourceNode", S, "BidMapping")
@@ -84,6 +85,31 @@ def report_substation_totals(hourly_reports: DataFrame, metadata: DataFrame) ->
     return rollup_to_substations(rows, metadata)
 
 
+def settled_generation(hourly_reports: DataFrame, latest_readings: DataFrame, metadata: DataFrame) -> DataFrame:
+    """One generation figure per station and hour: the report's value, or the meters' where it has none.
+
+    ``hourly_reports`` holds each report once, ``latest_readings`` each meter interval once. A
+    bid mapping's value counts once per station, whatever nodes and spellings list it; stations
+    compare in upper case without outer spaces.
+    """
+    none = F.lit(None).cast("double")
+    reports = hourly_reports.select(
+        F.col("settlement_point").alias("BidMapping"), F.col("dispatch_date").alias(H), nan_to_null("actual").alias("report"), none.alias("metered"),
+    )
+    meters = latest_readings.select("BidMapping", hour_floor("ts").alias(H), none.alias("report"), nan_to_null("actual").alias("metered"))
+    values = (
+        reports.unionByName(meters).where(F.col("BidMapping").isNotNull() & F.col(H).isNotNull())
+        .groupBy("BidMapping", H).agg(F.max("report").alias("report"), F.sum("metered").alias("metered"))
+        .where("report is not null or metered is not null")
+    )
+    stations = metadata.select("BidMapping", F.trim(case_key(S)).alias(S)).where(F.col(S).isNotNull()).distinct()
+    return values.join(broadcast_if_bounded(stations, source=metadata), "BidMapping").groupBy(H, S).agg(
+        F.sum(F.coalesce("report", "metered")).alias("generation"),
+        F.count("report").alias("from_reports"),
+        F.count_if(F.col("report").isNull()).alias("from_meters"),
+    )
+
+
 def renew_with_metadata(renew: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each forecast once per metadata listing of its unit (no deduplication)."""
     meta = broadcast_if_bounded(metadata, source=metadata)

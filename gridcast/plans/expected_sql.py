@@ -135,6 +135,20 @@ DAILY_REPORTS_LATEST = UNPIVOT_DAILY_REPORTS.replace("FROM daily_reports", """FR
     SELECT * FROM report_publications
     QUALIFY row_number() OVER (PARTITION BY settlement_point, dispatch_date ORDER BY published_at DESC) = 1)""")
 
+SETTLED_GENERATION_HOURLY = _with(
+    f"rep AS ({DAILY_REPORTS_LATEST})",
+    """r AS (SELECT settlement_point AS b, dispatch_date AS h, actual FROM rep)""",
+    f"""m AS (SELECT BidMapping AS b, {_HF} AS h, sum({_nn('actual')}) AS actual
+          FROM (SELECT * FROM meter_readings QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY received_at DESC) = 1)
+          WHERE BidMapping IS NOT NULL GROUP BY 1, 2)""",
+    """v AS (SELECT coalesce(r.b, m.b) AS b, coalesce(r.h, m.h) AS h, r.actual AS report, m.actual AS metered
+          FROM r FULL JOIN m ON r.b = m.b AND r.h = m.h)""",
+    f"stations AS (SELECT DISTINCT BidMapping AS b, trim({_key('Substation')}) AS Substation FROM unit_metadata WHERE Substation IS NOT NULL)",
+) + """
+SELECT h AS ts_hour_floor, Substation, sum(coalesce(report, metered)) AS generation,
+       count(report) AS from_reports, count(*) - count(report) AS from_meters
+FROM v JOIN stations USING (b) WHERE coalesce(report, metered) IS NOT NULL GROUP BY 1, 2"""
+
 REPORT_SUBSTATION_TOTALS = _with(MAPS, f"rep AS ({UNPIVOT_DAILY_REPORTS})") + """
 SELECT r.dispatch_date AS ts_hour_floor, m.Substation,
        coalesce(sum(r.actual), 0.0) AS actuals_substation_total
@@ -231,6 +245,13 @@ LEFT JOIN zp p ON z.zone = p.zone AND t.ts_hour_floor = p.ts_hour_floor"""
 
 SUBSTATION_FEATURE_TABLE = _with(*FEATURE_CTES) + "SELECT * FROM features"
 
+# The measures travel as one struct where the plain table has the voltage.
+_MEASURES = ", ".join(f"'{c}': {_nn('v.' + c)}" for c in ("voltage", "reactive_power", "frequency", "temperature"))
+FEATURE_TABLE_ALL_MEASURES = (
+    _with(*FEATURE_CTES).replace(_nn("v.voltage"), f"{{{_MEASURES}}}").replace("FROM voltage_readings", "FROM station_snapshots")
+    + "SELECT * EXCLUDE (voltage), unnest(voltage) FROM features"
+)
+
 # ---------------------------------------------------------------- cleaning and selection
 
 COMPLETE_FEATURE_ROWS = _with(*FEATURE_CTES, COMPLETE) + "SELECT * FROM complete"
@@ -443,3 +464,14 @@ LEFT JOIN (SELECT zone, CAST(ts AS DATE) AS day, sum(hour_demand) AS zone_demand
            FROM (SELECT zone, ts, max({_nn('zonal_demand')}) AS hour_demand
                  FROM zonal_demand WHERE zone IS NOT NULL GROUP BY 1, 2) GROUP BY 1, 2) dm
   ON z.zone = dm.zone AND d.day = dm.day"""
+
+ZONE_NET_LOAD_HOURLY = f"""
+WITH d AS (SELECT zone, {_HF} AS ts_hour_floor, avg({_nn('zonal_demand')}) AS zonal_demand FROM zonal_demand GROUP BY 1, 2),
+u AS (SELECT DISTINCT unit_id, zone, upper(fuel_type) AS fuel FROM unit_metadata),
+f AS (SELECT unit_id, {_HF} AS ts_hour_floor, avg({_nn('renew_forecast')}) AS forecast FROM renew_forecasts GROUP BY 1, 2),
+o AS (SELECT zone, ts_hour_floor, sum(forecast) FILTER (fuel = 'WIND') AS wind_forecast, sum(forecast) FILTER (fuel = 'SOLAR') AS solar_forecast
+      FROM f JOIN u USING (unit_id) GROUP BY 1, 2)
+SELECT zone, ts_hour_floor, zonal_demand, wind_forecast, solar_forecast,
+       CASE WHEN coalesce(wind_forecast, solar_forecast) IS NOT NULL
+            THEN zonal_demand - coalesce(wind_forecast, 0) - coalesce(solar_forecast, 0) END AS net_load
+FROM d LEFT JOIN o USING (zone, ts_hour_floor) WHERE zonal_demand IS NOT NULL"""

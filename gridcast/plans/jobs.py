@@ -14,6 +14,7 @@ the feed loaders, where it becomes a pushed-down Parquet filter.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.ml import PipelineModel
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridcast.columns import FEATURES, H, S, TARGET
 from gridcast.functions.time import ceil_hour, to_ntz_value
-from gridcast.models import forest, group_forest
+from gridcast.models import day_ahead, forest, group_forest
 from gridcast.operators import align, analytics, cleaning, merge, quality, reshape, rollup, scope, selection
 from gridcast.plans.params import Span, default_validation_start, resolve_span
 from gridcast.session import fresh_dir
@@ -120,12 +121,33 @@ def preprocess_daily_reports(
 ) -> DataFrame:
     """Unpivot, sort by time (missing last) and write the same CSV to two folders.
 
-    The sorted rows are persisted for the two writes so the sort runs once; the
-    returned DataFrame is the first folder read back, in the same order.
+    The returned DataFrame is the first folder read back, in the same order.
     """
+    return _written_twice(spark, reshape.unpivot_hourly(_reports(spark, source_dir)), first_output, second_output)
+
+
+def preprocess_csv_reports(
+    spark: SparkSession,
+    paths: str | Iterable[str],
+    date_format: str = reshape.REPORT_DATE_FORMAT,
+    hour_column: str = "{}",
+    first_output: str | None = None,
+    second_output: str | None = None,
+) -> DataFrame:
+    """The daily report job on CSV files as delivered, with hour columns headed 0 to 23.
+
+    Columns are found by header. A missing header fails the job, as does a date that does not
+    follow ``date_format`` or text where a number belongs.
+    """
+    reports = loaders.load_daily_reports(spark, paths, hour_column=hour_column, fmt="csv")
+    return _written_twice(spark, reshape.unpivot_hourly(reports, date_format), first_output, second_output)
+
+
+def _written_twice(spark, hourly: DataFrame, first_output: str | None, second_output: str | None) -> DataFrame:
+    """Hourly rows written in order to both folders; persisted meanwhile, so the sort runs once."""
     first_output = first_output or fresh_dir(spark, "actuals_csv")
     second_output = second_output or fresh_dir(spark, "actuals_csv")
-    hourly = reshape.sort_by_time(reshape.unpivot_hourly(_reports(spark, source_dir))).persist()
+    hourly = reshape.sort_by_time(hourly).persist()
     try:
         reshape.write_actuals_csv(hourly, first_output)
         reshape.write_actuals_csv(hourly, second_output)
@@ -135,6 +157,7 @@ def preprocess_daily_reports(
         spark.read.schema("dispatch_date timestamp_ntz, settlement_point string, actual double")
         .option("header", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("escape", '"')
         .csv(first_output)
     )
 
@@ -144,6 +167,15 @@ def daily_reports_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return reshape.unpivot_hourly(reshape.latest_reports(spark.read.parquet(table_path(source_dir, "report_publications"))))
 
 
+def settled_generation_hourly(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """One settled figure per station and hour: the latest report's, or the latest meter readings' where it has none."""
+    readings = merge.latest_per_key(_raw(spark, source_dir, "meter_readings"), ("meter_id", "ts"), "received_at")
+    settled = rollup.settled_generation(daily_reports_latest(spark, source_dir), readings, _metadata(spark, source_dir))
+    output = output or fresh_dir(spark, "settled_generation")
+    settled.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def report_substation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly generation per substation from the daily reports."""
     return rollup.report_substation_totals(unpivot_daily_reports(spark, source_dir), _metadata(spark, source_dir))
@@ -291,6 +323,15 @@ def substation_feature_table(spark: SparkSession, source_dir: str, start=None, e
     return merge.read_feature_table(spark, output)
 
 
+def feature_table_all_measures(spark: SparkSession, source_dir: str, start=None, end=None, output: str | None = None) -> DataFrame:
+    """The feature table with every measure of the station snapshots as a candidate feature, stored at ``output``."""
+    span = _span(spark, source_dir, start, end)
+    output = output or fresh_dir(spark, "feature_table")
+    table = align.feature_table_all_measures(load_grid_feeds(spark, source_dir, all_measures=True), span.start, span.end)
+    table.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 # ---------------------------------------------------------------- cleaning and selection
 
 
@@ -601,6 +642,55 @@ def forecast_run(
     return spark.read.parquet(output)
 
 
+def day_ahead_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    num_trees: int = forest.DEFAULT_TREES,
+    seed: int = forest.DEFAULT_SEED,
+    model_output: str | None = None,
+    predictions_output: str | None = None,
+) -> DataFrame:
+    """Forecast every substation's total for the hours from ``cutoff`` on, each from what is known a day before it.
+
+    The forest is fitted on hours before ``cutoff`` and saved; the returned rows are read from
+    ``predictions_output``.
+    """
+    span = _span(spark, source_dir, start, end, cutoff)
+    feeds = load_grid_feeds(spark, source_dir, hours=(span.start - dt.timedelta(hours=day_ahead.WEEK), span.end))
+    rows = day_ahead.day_ahead_rows(
+        rollup.substation_actual_totals(feeds.readings, feeds.metadata), rollup.substation_renew_totals(feeds.renew, feeds.metadata),
+    )
+    rows = cleaning.train_test_split(rows, span.start, span.cutoff, span.end).persist()
+    predictions_output = predictions_output or fresh_dir(spark, "day_ahead_predictions")
+    try:
+        spec = forest.ForestSpec(num_trees=num_trees, seed=seed, features=day_ahead.INPUTS)
+        model = forest.fit_forest(rows.where(F.col("split") == "train"), spec)
+        _save(model, model_output or fresh_dir(spark, "forest_model"))
+        scored = forest.forecast(model, rows.where(F.col("split") == "test"))
+        scored.select(H, S, "previous_day_total", TARGET, "prediction").write.mode("overwrite").parquet(predictions_output)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(predictions_output)
+
+
+def walk_forward_backtest(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    end=None,
+    folds: int = 4,
+    num_trees: int = forest.DEFAULT_TREES,
+    seed: int = forest.DEFAULT_SEED,
+) -> DataFrame:
+    """Refit the generation forest before each of several cutoffs and score the hours that follow."""
+    span = _span(spark, source_dir, start, end)
+    rows = cleaning.complete_rows(_feature_table(spark, source_dir, span, windowed=True))
+    return forest.walk_forward(rows, span.start, span.end, folds, forest.ForestSpec(num_trees=num_trees, seed=seed))
+
+
 def _complete_inputs():
     cond = F.col(S).isNotNull()
     for f in FEATURES:
@@ -665,6 +755,11 @@ def voltage_hourly_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.voltage_hourly_mean(load_voltage_feed(spark, source_dir))
 
 
+def zone_net_load_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly demand per zone less the wind and solar output forecast for its units."""
+    return analytics.zone_net_load(load_zonal_demand_feed(spark, source_dir), load_renew_feed(spark, source_dir), _metadata(spark, source_dir))
+
+
 def zone_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each substation's daily energy as a share of its zone's daily demand."""
     return analytics.zone_share_daily(_totals(spark, source_dir), _metadata(spark, source_dir),

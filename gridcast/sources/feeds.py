@@ -146,6 +146,7 @@ def _reader(spark: SparkSession, fmt: str):
     if fmt == "csv":
         # All fields as text; types are applied by name afterwards.
         r = r.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
+        r = r.option("escape", '"')  # quotes inside a field are doubled
     return r
 
 
@@ -245,6 +246,21 @@ def load_voltage_feed(spark, paths, **kw) -> DataFrame:
     return load_feed(spark, paths, "voltage_readings", **kw)
 
 
+def load_station_feed(spark, paths, *, hours: tuple | None = None) -> DataFrame:
+    """Station snapshots: ``ts_hour_floor, Substation`` and every other column as a measure of its own type."""
+    paths = _as_list(paths)
+    kinds = {f.name: f.dataType.simpleString() for f in _reader(spark, _format_of(paths[0], None)).load(paths[0]).schema}
+    measures = [c for c in kinds if c not in ("ts", "Substation")]
+    spec = FeedSpec(
+        name="station_snapshots",
+        types={**kinds, "ts": "timestamp_ntz", "Substation": "string"},
+        required=("ts", "Substation", *measures),
+        output=(H, "Substation", *measures),
+        measures=tuple(c for c in measures if kinds[c] in ("float", "double")),
+    )
+    return load_feed(spark, paths, spec, hours=hours)
+
+
 def load_nodal_price_feed(spark, paths, **kw) -> DataFrame:
     """Nodal prices: ``ts_hour_floor, ResourceNode, lmp``."""
     return load_feed(spark, paths, "nodal_prices", **kw)

@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "meter_readings", "unit_metadata", "daily_reports", "renew_forecasts", "voltage_readings",
     "nodal_prices", "zonal_demand", "zonal_prices", "exclusion_periods", "report_publications",
+    "station_snapshots",
 )
 
 

@@ -1,12 +1,18 @@
 """Reports and forecasts on small made-up rows with the cases that once went wrong."""
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.functions.time import ceil_hour
-from gridcast.models.forest import ForestSpec, fit_forest
-from gridcast.operators import analytics, quality, reshape
+from gridcast.models import day_ahead
+from gridcast.models.forest import ForestSpec, fit_forest, walk_forward
+from gridcast.operators import align, analytics, quality, reshape, rollup
+from gridcast.plans import jobs
+from gridcast.sources.tables import load_grid_feeds
+from tests.support import data_dir
 
 DAY = dt.datetime(2023, 1, 1)
 
@@ -51,3 +57,64 @@ def test_the_same_rows_and_seed_give_the_same_forest(spark):
         found.append(fit_forest(rows.repartition(partitions), spec).stages[-1].toDebugString.split("\n", 1)[1])
     spark.conf.set("spark.sql.shuffle.partitions", 8)
     assert found[0] == found[1]
+
+
+def test_settled_generation_prefers_reports_and_counts_once(spark):
+    hour = dt.timedelta(hours=1)
+    reports = ntz(spark.createDataFrame([(DAY, "P", 5.0), (DAY + hour, "P", None)], "dispatch_date timestamp, settlement_point string, actual double"), "dispatch_date")
+    meters = [("P", DAY, 1.0), ("P", DAY + hour, 2.0), ("P", DAY + 1.5 * hour, float("nan")), ("Q", DAY, None), (None, DAY, 9.0)]
+    meters = ntz(spark.createDataFrame(meters, "BidMapping string, ts timestamp, actual double"), "ts")
+    units = spark.createDataFrame([("P", "a"), ("P", "A "), ("P", None), ("Q", "B"), (None, "B")], "BidMapping string, Substation string")
+    found = rollup.settled_generation(reports, meters, units).orderBy("ts_hour_floor").collect()
+    assert [tuple(r)[1:] for r in found] == [("A", 5.0, 1, 0), ("A", 2.0, 0, 1)]
+
+
+def test_net_load_subtracts_only_known_forecasts(spark):
+    at = "ts_hour_floor timestamp"
+    demand = ntz(spark.createDataFrame([(DAY, "Z", 10.0)] * 2 + [(DAY, "Y", 4.0), (DAY, "X", None)], f"{at}, zone string, zonal_demand double"), "ts_hour_floor")
+    renew = ntz(spark.createDataFrame([(DAY, 1, 3.0)] * 2 + [(DAY, 2, None), (DAY, 3, 8.0)], f"{at}, unit_id long, renew_forecast double"), "ts_hour_floor")
+    units = spark.createDataFrame([(1, "Z", "WIND"), (1, "Z", "Wind"), (2, "Z", "SOLAR"), (3, "Z", "GAS")], "unit_id long, zone string, fuel_type string")
+    found = {r.zone: tuple(r)[2:] for r in analytics.zone_net_load(demand, renew, units).collect()}
+    assert found == {"Z": (10.0, 3.0, None, 7.0), "Y": (4.0, None, None, None)}
+
+
+def test_a_forecast_sees_nothing_of_the_last_24_hours(spark):
+    hours = spark.range(240).selectExpr(
+        "timestamp_ntz'2023-01-01 00:00:00' + make_dt_interval(0, int(id)) as ts_hour_floor", "'S' as Substation", "double(id) as actuals_substation_total",
+    )
+    renew = hours.limit(0).withColumnRenamed("actuals_substation_total", "renew_forecast_substation_total")
+    changed = hours.withColumn("actuals_substation_total", F.when(F.col("actuals_substation_total") >= 200, -1.0).otherwise(F.col("actuals_substation_total")))
+    a, b = ([tuple(r[c] for c in day_ahead.INPUTS) for r in day_ahead.day_ahead_rows(t, renew).orderBy("ts_hour_floor").collect()] for t in (hours, changed))
+    assert len(a) == len(b) == 240 - 24  # the first has hour 24
+    assert a[:200] == b[:200] and a[200] != b[200]
+
+
+def test_csv_reports_keep_names_and_refuse_bad_cells(spark, tmp_path):
+    header = "note," + ",".join(map(str, reversed(range(24)))) + ",settlement_point,dispatch_date\n"
+    cells = ",".join(["1.5"] * 23 + [""])  # made-up delivery: hour 0 is empty
+    (tmp_path / "a.csv").write_text(f'{header}x,{cells}," É ""b"", c ",1/5/2023\n', encoding="utf-8")
+    rows = jobs.preprocess_csv_reports(spark, str(tmp_path / "a.csv"), date_format="M/d/yyyy").collect()
+    assert {r.settlement_point for r in rows} == {' É "b", c '}
+    assert [r.actual for r in rows] == [None, *[1.5] * 23] and rows[0].dispatch_date == dt.datetime(2023, 1, 5)
+    for name, text in (("number", f"{header}x,{cells.replace('1.5', 'n/a', 1)},P,1/5/2023\n"), ("date", f"{header}x,{cells},P,2023-01-05\n"), ("header", header.replace("23,", "", 1))):
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+        with pytest.raises(Exception):
+            jobs.preprocess_csv_reports(spark, str(tmp_path / f"{name}.csv"), date_format="M/d/yyyy")
+
+
+def test_measures_named_like_other_columns_get_suffixes(spark):
+    feeds = load_grid_feeds(spark, data_dir("sf0.001"), all_measures=True)
+    renamed = replace(feeds, voltages=feeds.voltages.select("ts_hour_floor", "Substation", F.col("temperature").alias("lmp"), "voltage"))
+    table = align.feature_table_all_measures(renamed, DAY, DAY + dt.timedelta(days=1))
+    assert table.columns[2:6] == ["actuals_substation_total", "lmp_x", "voltage", "lmp_y"]
+
+
+def test_a_backtest_tests_each_hour_once_and_allows_empty_folds(spark):
+    rows = spark.range(96).selectExpr(
+        "timestamp_ntz'2023-01-01 00:00:00' + make_dt_interval(0, int(id)) as ts_hour_floor", "'S' as Substation", "double(id % 24) as x", "double(id % 24) * 2 as y",
+    )
+    spec = ForestSpec(num_trees=3, max_depth=4, features=("x",), label="y")
+    found = walk_forward(rows.where("day(ts_hour_floor) > 1"), DAY, DAY + dt.timedelta(hours=95), 4, spec).collect()
+    assert [r.cutoff for r in found] == [DAY + dt.timedelta(hours=h) for h in (19, 38, 57, 76)]
+    assert [(r.train_rows, r.test_rows) for r in found] == [(0, 14), (14, 19), (33, 19), (52, 20)]
+    assert found[0].rmse is None and found[0].baseline_rmse is None and found[3].rmse < found[3].baseline_rmse
