@@ -26,6 +26,11 @@ def gray_rank(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _where(keep: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.flatnonzero(keep)
+    return a[at], b[at]
+
+
 class GrayIndex:
     """Fingerprints of many cells; only pairs of one cell are ever compared."""
 
@@ -43,10 +48,14 @@ class GrayIndex:
             level = (mask, ones & mask, np.minimum.reduceat(low, at), np.maximum.reduceat(high, at))
             self.levels.append(level)
 
-    def _close(self, depth: int, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    def _close(self, depth: int, a: np.ndarray, b: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that may hold fingerprints of one cell and ``most`` differing bits; each test sees what the last left."""
         mask, pattern, low, high = self.levels[depth]
-        differences = np.bitwise_count((pattern[a] ^ pattern[b]) & mask[a] & mask[b])
-        return (differences <= most) & (low[b] <= high[a])
+        if depth:
+            a, b = _where(low[b] <= high[a], a, b)
+            return _where(np.bitwise_count((pattern[a] ^ pattern[b]) & mask[a] & mask[b]) <= most, a, b)
+        a, b = _where(np.bitwise_count(pattern[a] ^ pattern[b]) <= most, a, b)
+        return _where(low[a] == low[b], a, b)
 
     def _united(self, depth: int, labels: np.ndarray) -> np.ndarray:
         """Per node the component that holds all its fingerprints, or -1."""
@@ -78,18 +87,17 @@ class GrayIndex:
         n = len(self.order)
         if not n:
             return np.zeros(0, np.int64)
-        near = np.arange(n - 1)
-        near = near[self._close(0, near, near + 1, most)]
-        labels = self._linked(near, near + 1, np.arange(n), same)
+        labels = self._linked(*self._close(0, np.arange(n - 1), np.arange(1, n), most), np.arange(n), same)
         top = len(self.levels) - 1
         a, b = np.triu_indices(len(self.levels[top][0]))
         waiting = [(top, a, b)]
         while waiting:
             depth, a, b = waiting.pop()
-            united = self._united(depth, labels)
-            keep = self._close(depth, a, b, most) & ((united[a] != united[b]) | (united[a] < 0))
-            a, b = a[keep], b[keep]
-            if depth == 0:
+            a, b = self._close(depth, a, b, most)
+            if depth:
+                united = self._united(depth, labels)
+                a, b = _where((united[a] != united[b]) | (united[a] < 0), a, b)
+            else:
                 labels = self._linked(a, b, labels, same)
                 continue
             below = len(self.levels[depth - 1][0])
