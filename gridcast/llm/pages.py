@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements that never hold article text.
-NOISE_TAGS = frozenset("script style template noscript iframe object svg canvas head title nav footer aside form button select textarea menu dialog".split())
+NOISE_TAGS = frozenset("script style template noscript iframe object svg canvas head title nav footer aside button select textarea menu dialog".split())
 #: Elements whose content is not markup.
 RAW_TAGS = frozenset("script style textarea title noscript iframe template".split())
 #: Words in class, id or role that mark noise.
@@ -34,15 +34,15 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False, slots=True)
 class Element:
     tag: str
     style: str  # path of the styles from the root
     noise: bool
     article: bool
-
-
-ROOT = Element("", "", False, False)
+    parent: Element | None = None
+    suspect: bool = False  # noise by its names or as a form, unless it wraps the article
+    size: int = 0  # characters inside, without those of noise
 
 
 @dataclass
@@ -55,14 +55,39 @@ class Block:
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     names = " ".join(x.lower() for m in _NAMES.findall(attributes) for x in m if x) if attributes else ""
-    noise = parent.noise or tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)) or (tag == "header" and not parent.article)
-    return Element(tag, f"{parent.style}/{tag}{'.' + names if names else ''}", noise, parent.article or tag in ("article", "main"))
+    noise = parent.noise or tag in NOISE_TAGS or (tag == "header" and not parent.article)
+    suspect = tag == "form" or (tag not in ("html", "body") and not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))
+    return Element(tag, f"{parent.style}/{tag}{'.' + names if names else ''}", noise, parent.article or tag in ("article", "main"), parent, suspect)
+
+
+def _judge(elements: list[Element], found: list[Block]) -> None:
+    """Mark suspects and all inside them as noise, but not wrappers of the page's article.
+
+    Those hold the main element, the only article element or over half of the text. Parents
+    come before their children.
+    """
+    for b in found:
+        b.element.size += len(b.text)
+    total = sum(e.size for e in elements if not e.noise)
+    inside = [e for e in elements if not e.noise]
+    articles = [e for e in inside if e.tag == "main"] or [e for e in inside if e.tag == "article"]
+    wrappers, e = set(), articles[0] if len(articles) == 1 else None
+    while e:
+        wrappers.add(e)
+        e = e.parent
+    for e in reversed(inside):
+        e.suspect = e.suspect and e not in wrappers and 2 * e.size <= total
+        if e.parent and not e.suspect:
+            e.parent.size += e.size
+    for e in elements:
+        e.noise = e.noise or e.suspect or (e.parent is not None and e.parent.noise)
 
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order. Unclosed and stray tags are tolerated."""
     found: list[Block] = []
-    stack, parts, at = [ROOT], [], 0
+    stack, parts, at = [Element("", "", False, False)], [], 0
+    elements = stack[:]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -94,7 +119,10 @@ def blocks(page: str) -> list[Block]:
                 if stack[-1].tag in SIBLINGS.get(name, ()):
                     stack.pop()
                 stack.append(_child(stack[-1], name, tag[3]))
+                elements.append(stack[-1])
     end_block()
+    if any(e.suspect for e in elements):
+        _judge(elements, found)
     return found
 
 

@@ -17,6 +17,19 @@ def test_article_text_stays_and_the_site_frame_goes(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_names_of_a_wrapper_do_not_remove_the_article():
+    text = "<p>The story of the day, told at some length.</p>"
+    rest = "<div class='comments'><p>First!</p></div><form><p>Your name</p></form>"
+    for inner in (f"<article>{text}</article>{rest}", f"<div>{text}</div>{rest}", f"<main class='no-sidebar'>{text}{rest}</main>"):
+        for page in (
+            f"<html class='has-menu'><body class='single has-sidebar'>{inner}</body></html>",
+            f"<body><div class='layout no-comments'>{inner}</div></body>", f"<body><form action='/'>{inner}</form></body>",
+        ):
+            assert pages.main_text(page) == "The story of the day, told at some length."
+    related = "<div class='related'><article>One more</article><article>Another</article></div>"
+    assert pages.main_text(f"<div>{text}</div>{related}") == "The story of the day, told at some length."
+
+
 def test_nearest_matches_all_inner_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 16))
