@@ -129,21 +129,21 @@ def blocks(page: str) -> list[Block]:
 def main_text(page: str | None, dull: frozenset[int] = frozenset()) -> str:
     """The article's blocks joined by one space.
 
-    Noise elements and the site's ``dull`` branches (checksums of their styles) go. Text outside
-    an article element counts only if the page has none. Should all that is left be dull, as on
-    a site of copies, it stays.
+    Noise elements go. Text outside an article element counts only if the page has none, and
+    then without the site's ``dull`` branches (checksums of their styles). Should all that is
+    left be dull, as on a site of copies, it stays.
     """
     left = [b for b in blocks(page or "") if not b.element.noise]
-    left = [b for b in left if b.element.article] or left
-    return " ".join(b.text for b in [b for b in left if zlib.crc32(b.element.style.encode()) not in dull] or left)
+    kept = [b for b in left if b.element.article] or [b for b in left if zlib.crc32(b.element.style.encode()) not in dull]
+    return " ".join(b.text for b in kept or left)
 
 
-def dull_branches(pages: DataFrame, *, min_pages: int = 8, least_importance: float = 0.3) -> DataFrame:
+def dull_branches(pages: DataFrame, *, min_pages: int = 8, most_shared: float = 0.5) -> DataFrame:
     """Per ``host`` the checksums of styles whose branches carry little information: ``dull``.
 
-    A text on n of the m pages that have the branch has the entropy log n / log m. A branch's
-    importance is 1 less the mean entropy of its texts: 1 if each page has its own, 0 if all
-    share one. Branches on fewer than ``min_pages`` pages are not judged.
+    A text on n of the m pages that have the branch is shared by n / m of them. A branch is dull
+    if that share, averaged over all places of its texts, is over ``most_shared``, however many
+    pages the site has. Branches on fewer than ``min_pages`` pages are not judged.
     """
     def list_blocks(batches):
         for b in batches:
@@ -157,16 +157,16 @@ def dull_branches(pages: DataFrame, *, min_pages: int = 8, least_importance: flo
     texts = pages.select("host", "html").mapInArrow(list_blocks, "host string, style long, text long").groupBy("host", "style", "text").agg(F.count(F.lit(1)).alias("n"))
     branches = texts.groupBy("host", "style").agg(
         F.max(F.when(F.col("text") == -1, F.col("n"))).alias("m"),
-        F.avg(F.when(F.col("text") != -1, F.log("n"))).alias("entropy"),
+        (F.sum(F.when(F.col("text") != -1, F.col("n").cast("double") * F.col("n"))) / F.sum(F.when(F.col("text") != -1, F.col("n")))).alias("sharing"),
     )
-    return branches.filter((F.col("m") >= min_pages) & (1 - F.col("entropy") / F.log("m") < least_importance)).groupBy("host").agg(F.collect_list("style").alias("dull"))
+    return branches.filter((F.col("m") >= min_pages) & (F.col("sharing") > most_shared * F.col("m"))).groupBy("host").agg(F.collect_list("style").alias("dull"))
 
 
 def _branches(page: str | None) -> set[tuple[int, int]]:
-    """A page's distinct branches (text -1) and their texts, as checksums; noise elements need no judging."""
+    """A page's distinct branches (text -1) and their texts, as checksums; noise and articles need no judging."""
     out = set()
     for b in blocks(page or ""):
-        if not b.element.noise:
+        if not b.element.noise and not b.element.article:
             style = zlib.crc32(b.element.style.encode())
             out |= {(style, -1), (style, zlib.crc32(b.text.encode()))}
     return out

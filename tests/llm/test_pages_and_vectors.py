@@ -30,6 +30,15 @@ def test_names_of_a_wrapper_do_not_remove_the_article():
     assert pages.main_text(f"<div>{text}</div>{related}") == "The story of the day, told at some length."
 
 
+def test_headings_that_recur_on_a_site_stay(spark):
+    headings = [f"Part {k}" for k in range(10)]
+    article = lambda i: f"<article><h2>Examples</h2><p>Text {i}</p></article>"
+    plain = lambda i: f"<div class='top'>Site</div><div class='story'><h2>{headings[i % 10]}</h2><p>Text {i}</p></div>"
+    rows = [(i, "https://a.test/", article(i)) for i in range(20)] + [(i, "https://b.test/", plain(i)) for i in range(20, 3020)]
+    found = {r.page_id: r.text for r in pages.extracted_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{'Examples' if i < 20 else headings[i % 10]} Text {i}" for i in range(3020)}
+
+
 def test_nearest_matches_all_inner_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 16))
