@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,27 +11,28 @@ def uniform(key: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) * F.lit(2.0**-53)
 
 
-def poisson_inverse(u: Column, mean: Column, largest_mean: float) -> Column:
+def poisson_inverse(u: Column, mean: Column) -> Column:
     """The number of copies whose Poisson probability interval holds ``u``.
 
-    Walks the distribution's terms up to a count that a mean of ``largest_mean`` exceeds
-    with a probability below 1e-16.
+    Walks the distribution's terms, as logarithms since those of large means are tiny, up to a
+    count that is exceeded with a probability below 1e-16.
     """
-    terms = math.ceil(largest_mean + 10 * math.sqrt(largest_mean) + 20)
-    start = F.struct(F.exp(-mean).alias("term"), F.exp(-mean).alias("below"), F.lit(0).alias("n"))
+    terms = F.ceil(mean + 10 * F.sqrt(mean) + 20).cast("int")
+    start = F.struct((-mean).alias("term"), F.exp(-mean).alias("below"), F.lit(0).alias("n"))
+    following = lambda s, k: s["term"] + F.log(mean / k)
     step = lambda s, k: F.when(u < s["below"], s).otherwise(F.struct(
-        (s["term"] * mean / k).alias("term"), (s["below"] + s["term"] * mean / k).alias("below"), (s["n"] + 1).alias("n"),
+        following(s, k).alias("term"), (s["below"] + F.exp(following(s, k))).alias("below"), (s["n"] + 1).alias("n"),
     ))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(terms)), start, step, lambda s: s["n"])
+    return F.aggregate(F.sequence(F.lit(1), terms), start, step, lambda s: s["n"])
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, *, source_column: str = "source",
-                     temperature: float = 0.7, max_rate: float = 8.0) -> DataFrame:
+                     temperature: float = 0.7, max_rate: float | None = None) -> DataFrame:
     """Mean number of copies per document of each source: its target share over its share now.
 
     Without ``weights`` a source's target is its share to the power ``temperature``, which
     lifts small sources. Shares are of documents, and the corpus keeps its expected size
-    unless a rate is held at ``max_rate``. A source that ``weights`` does not name gets 0.
+    unless rates are held at a ``max_rate``. A source that ``weights`` does not name gets 0.
     """
     counts = docs.groupBy(F.col(source_column).alias("source")).agg(F.count(F.lit(1)).alias("n"))
     if weights is None:
@@ -44,12 +43,13 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, *
     targets = counts.withColumn("target", target)
     total = targets.agg(F.sum("n").alias("n_all"), F.sum("target").alias("target_all")).first()
     scale = (total["n_all"] or 0) / (total["target_all"] or 1.0)
-    return targets.select("source", F.least(F.col("target") * scale / F.col("n"), F.lit(max_rate)).alias("rate"))
+    rate = F.col("target") * scale / F.col("n")
+    return targets.select("source", (rate if max_rate is None else F.least(rate, F.lit(max_rate))).alias("rate"))
 
 
 def mixed_by_source(
     docs: DataFrame, weights: dict[str, float] | None = None, *, id_column: str = "doc_id",
-    source_column: str = "source", temperature: float = 0.7, max_rate: float = 8.0, seed: int = 17, salts: int = 64,
+    source_column: str = "source", temperature: float = 0.7, max_rate: float | None = None, seed: int = 17, salts: int = 64,
 ) -> DataFrame:
     """Repeat each document a Poisson number of times and deal all copies out at random.
 
@@ -72,7 +72,7 @@ def mixed_by_source(
         row.withColumn("__source", F.struct(F.col("__row")[source_column].alias("source")))
         .withColumn("__salt", F.pmod(F.xxhash64(key), F.lit(salts)).cast("int"))
         .join(rates, ["__source", "__salt"])
-        .withColumn("__copies", poisson_inverse(uniform(key, seed), F.col("__rate"), max_rate))
+        .withColumn("__copies", poisson_inverse(uniform(key, seed), F.col("__rate")))
         .filter("__copies > 0")
         .select("__row", F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"))
     )
