@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import backoff, contamination, lines, mixing, neighbours, pages, passages, simhash, tokens, toxicity
+from gridcast.llm import backoff, contamination, licenses, lines, mixing, neighbours, pages, passages, ranking, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,21 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that passages from earlier text account for, and a digest of the rest."""
     found = passages.repeated_spans(_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License names and notices in every document: how often and where names stand, and the labels of both."""
+    found = licenses.license_notices(_table(spark, source_dir, "documents"))
+    names = F.filter("notices", lambda n: n["wording"].isin([n.text for n in licenses.NAMES]))
+    labels = lambda of: F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda n: n["label"]))), ",")
+    starts = F.transform("names", lambda n: n["start"])
+    return found.withColumn("names", names).select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("names").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"), "notices",
+    )
+
+
+def documents_ranked_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return ranking.ranked_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), k=50)
