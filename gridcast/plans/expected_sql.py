@@ -475,3 +475,37 @@ SELECT zone, ts_hour_floor, zonal_demand, wind_forecast, solar_forecast,
        CASE WHEN coalesce(wind_forecast, solar_forecast) IS NOT NULL
             THEN zonal_demand - coalesce(wind_forecast, 0) - coalesce(solar_forecast, 0) END AS net_load
 FROM d LEFT JOIN o USING (zone, ts_hour_floor) WHERE zonal_demand IS NOT NULL"""
+
+
+ACTUALS_ASOF_VOLTAGES = _with(MAPS, TOTALS, """usable AS (
+  SELECT ts, Substation, max(voltage) AS voltage FROM voltage_readings
+  WHERE voltage IS NOT NULL AND NOT isnan(voltage) AND voltage <> 0 GROUP BY ALL)""") + """
+SELECT t.*, v.ts AS voltage_ts, v.voltage
+FROM totals t LEFT JOIN usable v
+  ON v.Substation = t.Substation AND v.ts >= t.ts_hour_floor - INTERVAL 5 HOUR AND v.ts < t.ts_hour_floor + INTERVAL 1 HOUR
+QUALIFY row_number() OVER (PARTITION BY t.ts_hour_floor, t.Substation ORDER BY v.ts DESC NULLS LAST) = 1"""
+
+
+def _information() -> str:
+    """Mutual information over bins of equally many rows, one feature after another."""
+    names = ("voltage", "reactive_power", "frequency", "temperature", "lmp", "renew_forecast_substation_total", "zonal_demand", "zonal_lmp")
+    columns = ("actuals_substation_total", *names)
+    complete = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in columns)
+    smaller = ", ".join(
+        f"(10 * (rank() OVER (PARTITION BY Substation ORDER BY round({c}, 6)) - 1)) // count(*) OVER (PARTITION BY Substation) AS bin_{i}" for i, c in enumerate(columns)
+    )
+    pairs = "\nUNION ALL\n".join(
+        f"SELECT Substation, '{c}' AS feature, {i} AS place, bin_{i} AS a, bin_0 AS b, count(*) AS n FROM bins GROUP BY ALL" for i, c in enumerate(names, 1)
+    )
+    return f"""WITH table_rows AS ({FEATURE_TABLE_ALL_MEASURES}),
+bins AS (SELECT Substation, {smaller} FROM table_rows WHERE {complete} AND zone IS NOT NULL AND actuals_substation_total <> 0),
+pairs AS ({pairs}),
+shares AS (
+  SELECT *, sum(n) OVER (PARTITION BY Substation, place) AS every, sum(n) OVER (PARTITION BY Substation, place, a) AS of_a,
+         sum(n) OVER (PARTITION BY Substation, place, b) AS of_b FROM pairs),
+found AS (SELECT Substation, feature, place, round(sum(n / every * ln(n * every / (of_a * of_b))), 9) AS information FROM shares GROUP BY ALL)
+SELECT Substation, feature, information, row_number() OVER (PARTITION BY Substation ORDER BY information DESC, place) AS rank FROM found"""
+
+
+FEATURE_INFORMATION = _information()
+STREAM_SETTLED_GENERATION = SETTLED_GENERATION_HOURLY

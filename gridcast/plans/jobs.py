@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from gridcast.columns import FEATURES, H, S, TARGET
 from gridcast.functions.time import ceil_hour, to_ntz_value
-from gridcast.models import day_ahead, forest, group_forest
-from gridcast.operators import align, analytics, cleaning, merge, quality, reshape, rollup, scope, selection
+from gridcast.functions.values import nan_to_null
+from gridcast.models import day_ahead, forest, gaps, group_forest
+from gridcast.operators import align, analytics, carry, cleaning, leads, merge, quality, reshape, rollup, scope, selection, shifts
 from gridcast.plans.params import Span, default_validation_start, resolve_span
 from gridcast.session import fresh_dir
 from gridcast.sources import feeds as loaders
@@ -158,6 +159,8 @@ def _written_twice(spark, hourly: DataFrame, first_output: str | None, second_ou
         .option("header", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
+        .option("multiLine", "true")
+        .option("nullValue", "\x00")  # a cell left out is missing, "" is an empty name
         .csv(first_output)
     )
 
@@ -332,6 +335,12 @@ def feature_table_all_measures(spark: SparkSession, source_dir: str, start=None,
     return spark.read.parquet(output)
 
 
+def actuals_asof_voltages(spark: SparkSession, source_dir: str, max_age: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """Substation-hour totals with the latest usable voltage of the last hours, however old up to ``max_age``."""
+    volts = loaders.load_voltage_feed(spark, _path(source_dir, "voltage_readings"), keep_ts=True)
+    return carry.with_latest_voltage(_totals(spark, source_dir), volts, max_age)
+
+
 # ---------------------------------------------------------------- cleaning and selection
 
 
@@ -396,6 +405,19 @@ def correlation_matrix_by_substation(spark: SparkSession, source_dir: str, start
     return selection.correlation_matrix_by_substation(_feature_table(spark, source_dir, span, windowed=True))
 
 
+def feature_information(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Per substation, every feature ranked by how much it tells about the hourly total, straight relation or not."""
+    span = _span(spark, source_dir, start, end)
+    table = align.feature_table_all_measures(load_grid_feeds(spark, source_dir, hours=span.hours, all_measures=True), span.start, span.end)
+    return leads.feature_information(cleaning.model_rows(table))
+
+
+def best_lead_per_feature(spark: SparkSession, source_dir: str, start=None, end=None, max_lead: int = 168) -> DataFrame:
+    """Per substation and feature, how many hours ahead the feature correlates most with the hourly total."""
+    span = _span(spark, source_dir, start, end)
+    return leads.best_leads(_feature_table(spark, source_dir, span, windowed=False), max_lead)
+
+
 # ---------------------------------------------------------------- market and operations reports
 
 
@@ -505,6 +527,36 @@ def actuals_coverage_gaps(spark: SparkSession, source_dir: str, start=None, end=
     )
 
 
+def generation_level_shifts(spark: SparkSession, source_dir: str, outages_output: str | None = None) -> DataFrame:
+    """Runs of days of one output level per substation; outages are written as exclusion periods."""
+    found = shifts.level_shifts(_totals(spark, source_dir)).persist()
+    try:
+        output = fresh_dir(spark, "level_shifts")
+        found.write.parquet(output)
+        shifts.outage_periods(found).write.mode("overwrite").parquet(outages_output or fresh_dir(spark, "outages"))
+    finally:
+        found.unpersist()
+    return spark.read.parquet(output)
+
+
+def fill_missing_readings(spark: SparkSession, source_dir: str, totals_output: str | None = None) -> DataFrame:
+    """Estimates for hours that meters did not report, next to those of known values held out on every twentieth day.
+
+    Hourly substation totals in which estimates stand for missing values are written to ``totals_output``.
+    """
+    current = merge.latest_per_key(_raw(spark, source_dir, "meter_readings").withColumn("actual", nan_to_null("actual")), ("meter_id", "ts"), "received_at")
+    hours = gaps.meter_hours(current)
+    held_out = (F.col("meter_id") + F.dayofyear(H)) % 20 == 0
+    output = fresh_dir(spark, "estimated_readings")
+    gaps.estimated_hours(hours, held_out).write.parquet(output)
+    found = spark.read.parquet(output)
+    missing = found.where("actual is null").select(H, "BidMapping", F.col("estimate").alias("actual"))
+    complete = hours.where("actual is not null").select(H, "BidMapping", "actual").unionByName(missing)
+    totals = rollup.substation_actual_totals(complete, _metadata(spark, source_dir))
+    totals.write.mode("overwrite").parquet(totals_output or fresh_dir(spark, "completed_totals"))
+    return found.drop("BidMapping")
+
+
 # ---------------------------------------------------------------- forecasting
 
 

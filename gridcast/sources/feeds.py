@@ -1,9 +1,9 @@
 """Feed loaders.
 
 Each feed is read from a non-empty list of CSV or Parquet files as one
-DataFrame. Columns are bound by name, never by position: every path's header or
+DataFrame. Columns are bound by name, never by position: every file's header or
 footer is checked for the feed's required columns before anything is read, and
-paths with different layouts are read separately and combined with
+files with different layouts are read separately and combined with
 ``unionByName``. Measures have NaN turned into null, and time-series feeds get
 an hour key ``ts_hour_floor``. Every input row is kept: repeats, restatements
 and late arrivals are the business of later operators.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from gridcast.columns import H
 from gridcast.functions.time import add_hours, ceil_hour, floor_hour_value, hour_floor, ntz, to_ntz_value
 from gridcast.functions.values import nan_to_null
+from gridcast.sources.delivery import file_layouts
 
 HOUR_COLUMNS = tuple(f"hour_{i}" for i in range(24))
 
@@ -141,25 +143,56 @@ def _format_of(path: str, fmt: str | None) -> str:
     return "parquet"
 
 
-def _reader(spark: SparkSession, fmt: str):
+def _reader(spark: SparkSession, fmt: str, multiline: bool = False):
     r = spark.read.format(fmt)
     if fmt == "csv":
         # All fields as text; types are applied by name afterwards.
         r = r.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
         r = r.option("escape", '"')  # quotes inside a field are doubled
+        r = r.option("multiLine", str(multiline).lower())
     return r
 
 
-def _read_groups(spark: SparkSession, paths: Sequence[str], fmt: str | None) -> list[tuple[list[str], DataFrame]]:
-    """Read each path's layout and group paths with identical layouts."""
+def _layouts_in(spark: SparkSession, path: str, fmt: str, folder: DataFrame) -> list[tuple[list[str], list[str]]]:
+    """Columns and files of each layout in a folder; a single layout needs no files."""
+    uris = folder.inputFiles() if fmt in ("csv", "parquet") else []
+    if len(uris) < 2:
+        return []
+    groups: dict[tuple, list[str]] = {}
+    for r in file_layouts(spark, uris, fmt).collect():
+        groups.setdefault((tuple(r.columns), tuple(r.types)), []).append(unquote(r.uri))
+    return [(list(columns), files) for (columns, _), files in groups.items()] if len(groups) > 1 else []
+
+
+def _read_groups(spark: SparkSession, paths: Sequence[str], fmt: str | None, multiline: bool = False) -> list[tuple[list[str], DataFrame, list[str]]]:
+    """Columns, rows and paths of each layout.
+
+    Paths of one layout are read together. A folder whose files differ is read file by file
+    of each layout, so that no column is taken for another or for empty.
+    """
     groups: dict[tuple, tuple] = {}
+    apart = []
     for p in paths:
         f = _format_of(p, fmt)
-        schema = _reader(spark, f).load(p).schema
-        key = (f, schema.simpleString())
-        groups.setdefault(key, (schema, []))[1].append(p)
-    # Paths of one layout are read together with the layout already found.
-    return [(schema.fieldNames(), _reader(spark, f).schema(schema).load(ps)) for (f, _), (schema, ps) in groups.items()]
+        folder = _reader(spark, f, multiline).load(p)
+        layouts = _layouts_in(spark, p, f, folder)
+        for columns, files in layouts:
+            rows = _reader(spark, f, multiline).option("basePath", p).load(files)
+            parts = [c for c in folder.columns if c in rows.columns and c not in columns]  # from folder names
+            apart.append(([*columns, *parts], rows, files))
+        if not layouts:
+            groups.setdefault((f, folder.schema.simpleString()), (folder.schema, []))[1].append(p)
+    together = [(schema.fieldNames(), _reader(spark, f, multiline).schema(schema).load(ps), ps) for (f, _), (schema, ps) in groups.items()]
+    return together + apart
+
+
+def _typed(c: Column, kind: str, name: str, text: bool) -> Column:
+    """``c`` as its column's type; text that does not parse fails the job, whatever the session's settings."""
+    if not text or kind == "string":
+        return c.cast(kind)
+    value = c.try_cast(kind)
+    bad = F.concat(F.lit(f"{name} holds text that is no {kind}: "), c)
+    return F.when(value.isNull() & c.isNotNull(), F.raise_error(bad).cast(kind)).otherwise(value)
 
 
 def _hour_window(ts: Column, hours: tuple | None) -> Column | None:
@@ -184,26 +217,29 @@ def load_feed(
     renames: dict[str, str] | None = None,
     hours: tuple | None = None,
     keep_ts: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read a list of files as one feed with typed, named columns.
 
     ``renames`` maps source column names to the feed's names before the
-    required columns are checked. ``keep_ts`` keeps the raw time column next to
-    the hour key.
+    required columns are checked, in every file of a folder. ``keep_ts`` keeps the
+    raw time column next to the hour key. With ``multiline`` CSV fields may hold line
+    breaks; a file is then read by one task.
     """
     spec = FEEDS[feed] if isinstance(feed, str) else feed
     paths = _as_list(paths)
     renames = {**spec.renames, **(renames or {})}
     parts = []
-    for cols, df in _read_groups(spark, paths, fmt):
+    for cols, df, files in _read_groups(spark, paths, fmt, multiline):
         present = {renames.get(c, c): c for c in cols}
         missing = [c for c in spec.required if c not in present]
         if missing:
-            raise ValueError(f"{spec.name}: input lacks required columns {missing}")
+            raise ValueError(f"{spec.name}: input lacks required columns {missing}: {', '.join(files[:10])}{' ...' * (len(files) > 10)}")
+        text = _format_of(files[0], fmt) == "csv"
         typed = []
         for name, typ in spec.types.items():
             if name in present:
-                c = F.col(f"`{present[name]}`").cast(typ)
+                c = _typed(F.col(f"`{present[name]}`"), typ, name, text)
                 if name in spec.measures:
                     c = nan_to_null(c)
             else:
@@ -289,4 +325,4 @@ def load_daily_reports(spark, paths, *, hour_column: str = "hour_{}", **kw) -> D
     """
     renames = {hour_column.format(i): f"hour_{i}" for i in range(24)}
     renames.update(kw.pop("renames", None) or {})
-    return load_feed(spark, paths, "daily_reports", renames=renames, **kw)
+    return load_feed(spark, paths, "daily_reports", renames=renames, multiline=True, **kw)

@@ -118,3 +118,26 @@ def test_a_backtest_tests_each_hour_once_and_allows_empty_folds(spark):
     assert [r.cutoff for r in found] == [DAY + dt.timedelta(hours=h) for h in (19, 38, 57, 76)]
     assert [(r.train_rows, r.test_rows) for r in found] == [(0, 14), (14, 19), (33, 19), (52, 20)]
     assert found[0].rmse is None and found[0].baseline_rmse is None and found[3].rmse < found[3].baseline_rmse
+
+
+def test_report_names_survive_the_csv_round_trip(spark, tmp_path):
+    names = ["", "two\nlines", 'quo"ted, name', " spaced ", None, "\\"]
+    rows = [("2023-01-05", n, *[float(i)] * 24) for i, n in enumerate(names)]
+    schema = "dispatch_date string, settlement_point string, " + ", ".join(f"hour_{i} double" for i in range(24))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "daily_reports.parquet"))
+    found = jobs.preprocess_daily_reports(spark, str(tmp_path)).select("settlement_point", "actual").distinct().collect()
+    assert {(r.settlement_point, r.actual) for r in found} == {(n, float(i)) for i, n in enumerate(names)}
+
+
+def test_csv_numbers_that_do_not_parse_fail_without_ansi_mode_too(spark, tmp_path):
+    header = ",".join(["dispatch_date", "settlement_point", *map(str, range(24))])
+    # Made-up delivery with a line break inside a name.
+    (tmp_path / "good.csv").write_text(f'{header}\n2023-01-05,"P\nQ",{",".join(["1.5"] * 24)}\n', encoding="utf-8")
+    (tmp_path / "bad.csv").write_text(f'{header}\n2023-01-05,P,{",".join(["n/a"] * 24)}\n', encoding="utf-8")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert {r.settlement_point for r in jobs.preprocess_csv_reports(spark, str(tmp_path / "good.csv")).collect()} == {"P\nQ"}
+        with pytest.raises(Exception, match="hour_0"):
+            jobs.preprocess_csv_reports(spark, str(tmp_path / "bad.csv"))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

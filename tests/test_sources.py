@@ -96,3 +96,29 @@ def test_files_with_int_and_bigint_keys_load_as_one_feed(spark, tmp_path):
     rows = feeds.load_renew_feed(spark, paths)
     assert dict(rows.dtypes)["unit_id"] == "bigint"
     assert sorted(r["unit_id"] for r in rows.collect()) == [0, 1]
+
+
+def test_a_folder_with_an_incomplete_file_fails_and_names_it(spark, tmp_path):
+    folder = str(tmp_path / "forecasts")
+    row = "SELECT timestamp_ntz'2024-01-01 00:30:00' AS ts, 1L AS unit_id, 1.5D AS renew_forecast"
+    for _ in range(2):
+        spark.sql(row).write.mode("append").parquet(folder)
+    assert feeds.load_renew_feed(spark, folder).count() == 2
+    before = set(os.listdir(folder))
+    spark.sql(row).drop("renew_forecast").write.mode("append").parquet(folder)
+    bad = next(f for f in set(os.listdir(folder)) - before if f.endswith(".parquet") and not f.startswith("."))
+    with pytest.raises(ValueError, match=f"renew_forecast.*{bad}"):
+        feeds.load_renew_feed(spark, folder)
+
+
+def test_a_folder_may_hold_files_of_several_layouts_and_partitions(spark, tmp_path):
+    folder = str(tmp_path / "forecasts")
+    for i, kind in enumerate(("int", "bigint")):
+        row = spark.sql(f"SELECT {kind}({i}) AS unit_id, timestamp_ntz'2024-01-01 00:30:00' AS ts, 1.5D AS renew_forecast, 'x y' AS part")
+        row.select(*(row.columns if i else reversed(row.columns))).write.mode("append").partitionBy("part").parquet(folder)
+    rows = feeds.load_renew_feed(spark, folder)
+    assert sorted(r["unit_id"] for r in rows.collect()) == [0, 1]
+    prices = str(tmp_path / "prices")
+    for i, kind in enumerate(("int", "bigint")):
+        spark.sql(f"SELECT timestamp_ntz'2024-01-01 00:30:00' AS ts, {i}D AS lmp, {kind}(1) AS other, 'N {i}' AS ResourceNode").write.mode("append").partitionBy("ResourceNode").parquet(prices)
+    assert sorted((r["ResourceNode"], r["lmp"]) for r in feeds.load_nodal_price_feed(spark, prices).collect()) == [("N 0", 0.0), ("N 1", 1.0)]
