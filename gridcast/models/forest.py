@@ -29,8 +29,9 @@ from gridcast.session import ensure_checkpoint_dir
 DEFAULT_TREES = 50
 DEFAULT_DEPTH = 8
 DEFAULT_SEED = 17
-#: Partitions of the training rows; a fixed number, so that a model can be fitted again.
-FIT_PARTITIONS = 64
+#: Partitions of the training rows: a few, and one more for so many rows. Their number depends on
+#: nothing but the rows, so that a model can be fitted again.
+LEAST_PARTITIONS, PARTITION_ROWS = 8, 100_000
 #: Values per categorical column of the substation's index.
 CATEGORIES = 64
 GRID = ((20, 5), (20, 8), (50, 5), (50, 8))
@@ -78,7 +79,8 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
     rows give the same model only if both are fixed.
     """
     keys = [c for c in (H, S) if c in rows.columns] or rows.columns
-    return rows.repartition(FIT_PARTITIONS, *keys).sortWithinPartitions(*keys, *[c for c in rows.columns if c not in keys])
+    partitions = LEAST_PARTITIONS + rows.count() // PARTITION_ROWS
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *[c for c in rows.columns if c not in keys])
 
 
 def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineModel:

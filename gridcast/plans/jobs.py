@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from gridcast.columns import FEATURES, H, S, TARGET
 from gridcast.functions.time import ceil_hour, to_ntz_value
 from gridcast.functions.values import nan_to_null
-from gridcast.models import day_ahead, forest, gaps, group_forest
-from gridcast.operators import align, analytics, carry, cleaning, leads, merge, quality, reshape, rollup, scope, selection, shifts
+from gridcast.models import day_ahead, forest, gaps, group_forest, ranges, reconcile
+from gridcast.operators import align, analytics, carry, cleaning, leads, merge, quality, reshape, rollup, scope, selection, shifts, similarity
 from gridcast.plans.params import Span, default_validation_start, resolve_span
 from gridcast.session import fresh_dir
 from gridcast.sources import feeds as loaders
@@ -477,6 +477,11 @@ def approx_meters_per_mapping_daily(spark: SparkSession, source_dir: str) -> Dat
     return analytics.approx_meters_per_mapping_daily(_readings(spark, source_dir))
 
 
+def similar_substations(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """For each substation the ``k`` others whose days run most alike, shifts of a few hours allowed."""
+    return similarity.similar_substations(_totals(spark, source_dir), k)
+
+
 # ---------------------------------------------------------------- feed quality
 
 
@@ -694,6 +699,15 @@ def forecast_run(
     return spark.read.parquet(output)
 
 
+def _day_ahead_split(spark, source_dir, span: Span) -> DataFrame:
+    """Day-ahead rows of all substations, labelled by the cutoff."""
+    feeds = load_grid_feeds(spark, source_dir, hours=(span.start - dt.timedelta(hours=day_ahead.WEEK), span.end))
+    rows = day_ahead.day_ahead_rows(
+        rollup.substation_actual_totals(feeds.readings, feeds.metadata), rollup.substation_renew_totals(feeds.renew, feeds.metadata),
+    )
+    return cleaning.train_test_split(rows, span.start, span.cutoff, span.end)
+
+
 def day_ahead_forecast(
     spark: SparkSession,
     source_dir: str,
@@ -710,12 +724,7 @@ def day_ahead_forecast(
     The forest is fitted on hours before ``cutoff`` and saved; the returned rows are read from
     ``predictions_output``.
     """
-    span = _span(spark, source_dir, start, end, cutoff)
-    feeds = load_grid_feeds(spark, source_dir, hours=(span.start - dt.timedelta(hours=day_ahead.WEEK), span.end))
-    rows = day_ahead.day_ahead_rows(
-        rollup.substation_actual_totals(feeds.readings, feeds.metadata), rollup.substation_renew_totals(feeds.renew, feeds.metadata),
-    )
-    rows = cleaning.train_test_split(rows, span.start, span.cutoff, span.end).persist()
+    rows = _day_ahead_split(spark, source_dir, _span(spark, source_dir, start, end, cutoff)).persist()
     predictions_output = predictions_output or fresh_dir(spark, "day_ahead_predictions")
     try:
         spec = forest.ForestSpec(num_trees=num_trees, seed=seed, features=day_ahead.INPUTS)
@@ -728,6 +737,72 @@ def day_ahead_forecast(
     return spark.read.parquet(predictions_output)
 
 
+def day_ahead_ranges(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    num_trees: int = forest.DEFAULT_TREES,
+    seed: int = forest.DEFAULT_SEED,
+    model_output: str | None = None,
+    ranges_output: str | None = None,
+) -> DataFrame:
+    """The range in which each substation's total will lie with 80% probability, forecast a day ahead.
+
+    The forest and, under ``leaf_values``, the values in its leaves are saved at ``model_output``;
+    the returned rows are read from ``ranges_output``.
+    """
+    rows = _day_ahead_split(spark, source_dir, _span(spark, source_dir, start, end, cutoff)).persist()
+    model_output, ranges_output = model_output or fresh_dir(spark, "forest_model"), ranges_output or fresh_dir(spark, "day_ahead_ranges")
+    try:
+        train = rows.where(F.col("split") == "train")
+        model = forest.fit_forest(train, forest.ForestSpec(num_trees=num_trees, seed=seed, features=day_ahead.INPUTS))
+        _save(model, model_output)
+        ranges.leaf_values(model, train).write.mode("overwrite").parquet(f"{model_output}/leaf_values")
+        values = spark.read.parquet(f"{model_output}/leaf_values")
+        tail = ranges.calibrated_tail(model, values, train)
+        ranges.forecast_ranges(model, values, rows.where(F.col("split") == "test"), tail).write.mode("overwrite").parquet(ranges_output)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(ranges_output)
+
+
+def reconciled_forecasts(
+    spark: SparkSession,
+    source_dir: str,
+    start=None,
+    cutoff=None,
+    end=None,
+    num_trees: int = forest.DEFAULT_TREES,
+    seed: int = forest.DEFAULT_SEED,
+    models_output: str | None = None,
+    forecasts_output: str | None = None,
+) -> DataFrame:
+    """Day-ahead forecasts for every substation, zone and the fleet, adjusted so that the levels add up.
+
+    Each level's forest is fitted on its own totals before ``cutoff`` and saved in a folder of
+    ``models_output``; the returned rows are read from ``forecasts_output``.
+    """
+    zones = reconcile.one_zone_each(_metadata(spark, source_dir))
+    split = _day_ahead_split(spark, source_dir, _span(spark, source_dir, start, end, cutoff))
+    rows = split.join(zones, S).withColumn("fleet", F.lit("FLEET")).persist()
+    models_output, forecasts_output = models_output or fresh_dir(spark, "forest_models"), forecasts_output or fresh_dir(spark, "reconciled_forecasts")
+    spec = forest.ForestSpec(num_trees=num_trees, seed=seed, features=day_ahead.INPUTS)
+    levels = {"substation": rows, "zone": reconcile.rolled_up(rows, "zone").persist(), "fleet": reconcile.rolled_up(rows, "fleet").persist()}
+    try:
+        scored = []
+        for level, own in levels.items():
+            model = forest.fit_forest(own.where(F.col("split") == "train"), spec)
+            _save(model, f"{models_output}/{level}")
+            scored.append(forest.forecast(model, own.where(F.col("split") == "test")))
+        reconcile.reconciled(*scored).write.mode("overwrite").parquet(forecasts_output)
+    finally:
+        for own in levels.values():
+            own.unpersist()
+    return spark.read.parquet(forecasts_output)
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     source_dir: str,

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.models import gaps
-from gridcast.operators import carry, leads, shifts
+from gridcast.models import gaps, reconcile
+from gridcast.operators import carry, leads, shifts, similarity
 from gridcast.plans import jobs
 from tests.support import data_dir
 
@@ -119,3 +119,64 @@ def test_estimates_beat_straight_lines_and_complete_the_totals(spark, tmp_path):
     assert error < 0.9 * line
     before = jobs.substation_actual_totals(spark, d).count()
     assert spark.read.parquet(str(tmp_path / "totals")).count() >= before * 0.99
+
+
+def test_nearest_day_curves_equal_those_of_a_full_search(spark):
+    rng = np.random.default_rng(8)
+    rows, curves = [], {}
+    shape = np.sin(np.arange(24) / 4)
+    for i in range(40):
+        name, own = f"S{i:02}", {}
+        for d in range(6):
+            y = np.roll(shape, rng.integers(-3, 4)) * (1 + i % 5) + rng.normal(size=24) * 0.2 * (i % 3)
+            hours = [h for h in range(24) if (i + d) % 11 or h != 5]
+            rows += [(DAY + dt.timedelta(days=d, hours=h), name, float(y[h])) for h in hours]
+            own[d] = y if len(hours) == 24 else None
+        most = max(abs(r[2]) for r in rows if r[1] == name)
+        curves[name] = {d: y / most for d, y in own.items() if y is not None}
+    rows += [(DAY + h * HOUR, "zero", 0.0) for h in range(24)]
+
+    def distance(a, b):
+        cost = np.full((25, 25), np.inf)
+        cost[0, 0] = 0
+        for i in range(24):
+            for j in range(max(0, i - 3), min(24, i + 4)):
+                cost[i + 1, j + 1] = abs(a[i] - b[j]) + min(cost[i, j], cost[i, j + 1], cost[i + 1, j])
+        return cost[24, 24]
+
+    block, similarity.BLOCK = similarity.BLOCK, 15
+    try:
+        totals = spark.createDataFrame(rows, "ts_hour_floor timestamp_ntz, Substation string, actuals_substation_total double")
+        found = {(r.Substation, r["rank"]): r for r in similarity.similar_substations(totals, 4).collect()}
+    finally:
+        similarity.BLOCK = block
+    assert len(found) == 40 * 4
+    for a in curves:
+        near = []
+        for b in curves:
+            both = curves[a].keys() & curves[b].keys()
+            if a != b and both:
+                near.append((round(float(np.mean([distance(curves[a][d], curves[b][d]) for d in both])), 9), b, len(both)))
+        for rank, (far, b, days) in enumerate(sorted(near)[:4], 1):
+            r = found[a, rank]
+            assert (r.neighbour, r.days) == (b, days) and r.distance == pytest.approx(far, abs=2e-9)
+
+
+def test_reconciled_levels_are_the_closest_that_add_up(spark):
+    rng = np.random.default_rng(9)
+    zones = ["A", "A", "A", "B", "C", "C"]
+    schema = "ts_hour_floor timestamp_ntz, Substation string, actuals_substation_total double, prediction double"
+    actual, guess = rng.normal(size=6), rng.normal(size=10)
+    stations = spark.createDataFrame([(DAY, f"S{i}", float(actual[i]), float(guess[i]), z) for i, z in enumerate(zones)], f"{schema}, zone string")
+    above = spark.createDataFrame([(DAY, z, 0.0, float(guess[6 + i])) for i, z in enumerate("ABC")], schema)
+    fleet = spark.createDataFrame([(DAY, "FLEET", 0.0, float(guess[9]))], schema)
+    found = {r.name: r.reconciled for r in reconcile.reconciled(stations, above, fleet).collect()}
+    sums = np.vstack([np.eye(6), [[z == w for z in zones] for w in "ABC"], np.ones(6)])
+    expected = sums @ np.linalg.lstsq(sums, guess, rcond=None)[0]
+    assert np.allclose([found[n] for n in [*(f"S{i}" for i in range(6)), *"ABC", "FLEET"]], expected)
+
+
+def test_ranges_hold_about_four_fifths_of_the_totals(spark):
+    found = jobs.day_ahead_ranges(spark, data_dir("sf0.01"), num_trees=20).toPandas()
+    assert (found["lower"] <= found["middle"]).all() and (found["middle"] <= found["upper"]).all()
+    assert 0.7 < found["actuals_substation_total"].between(found["lower"], found["upper"]).mean() < 0.9
