@@ -10,38 +10,54 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.llm.shared import settled
+
+#: Lists of dull branches that are broadcast, at most, in bytes.
+BROADCAST_BYTES = 16 << 20
+
 #: Elements that never hold article text.
 NOISE_TAGS = frozenset("script style template noscript iframe object svg canvas head title nav footer aside button select textarea menu dialog".split())
 #: Elements whose content is not markup.
 RAW_TAGS = frozenset("script style textarea title noscript iframe template".split())
-#: Words in class, id or role that mark noise.
+#: Words in class, id or role that mark noise, and words that may stand beside them in one name.
 NOISE_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
-    "cookie cookies consent notice popup modal newsletter subscribe share social related comment comments disqus reply replies complementary contentinfo".split()
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs sidebar "
+    "footer cookie cookies consent notice popup modal newsletter subscribe subscription share sharing social related comment comments disqus reply replies "
+    "complementary contentinfo".split()
+)
+PLACE_NAMES = frozenset(
+    "area bar block bottom box btn button buttons container content entry global group icons item items left list link links main mobile page panel post posts "
+    "primary right row secondary section site slot thread top unit widget wrap wrapper".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that an opening tag of the same group ends.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?][^>]*>""", re.DOTALL)
+#: Characters in which a tag's quoted attributes are followed; a longer tag ends at its next bracket.
+TAG_CHARS = 10_000
+
+_MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
     tag: str
-    style: str  # path of the styles from the root
+    style: int  # checksum of the styles from the root
     noise: bool
-    article: bool
     parent: Element | None = None
     suspect: bool = False  # noise by its names or as a form, unless it wraps the article
+    main: bool = False  # in a main element
+    article: Element | None = None  # the outermost article element around
     size: int = 0  # characters inside, without those of noise
 
 
@@ -53,11 +69,24 @@ class Block:
     text: str
 
 
-def _child(parent: Element, tag: str, attributes: str) -> Element:
-    names = " ".join(x.lower() for m in _NAMES.findall(attributes) for x in m if x) if attributes else ""
-    noise = parent.noise or tag in NOISE_TAGS or (tag == "header" and not parent.article)
-    suspect = tag == "form" or (tag not in ("html", "body") and not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))
-    return Element(tag, f"{parent.style}/{tag}{'.' + names if names else ''}", noise, parent.article or tag in ("article", "main"), parent, suspect)
+def _marks_noise(names: str) -> bool:
+    """Whether a class, id or role consists of a word for noise and words for places."""
+    for name in names.split():
+        words = set(re.split(r"[_-]+", name)) - {""}
+        if words & NOISE_NAMES and words <= NOISE_NAMES | PLACE_NAMES:
+            return True
+    return False
+
+
+def _child(parent: Element, tag: str, names: str) -> Element:
+    noise = parent.noise or tag in NOISE_TAGS or (tag == "header" and not parent.main and parent.article is None)
+    suspect = tag == "form" or (tag not in ("html", "body") and _marks_noise(names))
+    child = Element(tag, zlib.crc32(f"{tag}.{names}".encode(), parent.style), noise, parent, suspect, parent.main or tag == "main", parent.article)
+    if tag == "article" and child.article is None:
+        child.article = child
+    elif tag == "article":
+        child.suspect = True  # an article inside another is a comment on it
+    return child
 
 
 def _judge(elements: list[Element], found: list[Block]) -> None:
@@ -70,7 +99,7 @@ def _judge(elements: list[Element], found: list[Block]) -> None:
         b.element.size += len(b.text)
     total = sum(e.size for e in elements if not e.noise)
     inside = [e for e in elements if not e.noise]
-    articles = [e for e in inside if e.tag == "main"] or [e for e in inside if e.tag == "article"]
+    articles = [e for e in inside if e.tag == "main"] or [e for e in inside if e.article is e]
     wrappers, e = set(), articles[0] if len(articles) == 1 else None
     while e:
         wrappers.add(e)
@@ -83,11 +112,18 @@ def _judge(elements: list[Element], found: list[Block]) -> None:
         e.noise = e.noise or e.suspect or (e.parent is not None and e.parent.noise)
 
 
+def _tag_end(page: str, at: int) -> int:
+    """Where the tag ends whose attributes begin at ``at``; -1 if it never does."""
+    tag = _ATTRIBUTES.match(page, at, at + TAG_CHARS)
+    return tag.end() if tag else page.find(">", at) + 1 or -1
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order. Unclosed and stray tags are tolerated."""
     found: list[Block] = []
-    stack, parts, at = [Element("", "", False, False)], [], 0
-    elements = stack[:]
+    stack, parts, at = [Element("", 0, False)], [], 0
+    elements, opened = stack[:], Counter()
+    inline = 0  # elements of a line's own tags that are open: those with names for noise, and all in them
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -95,31 +131,47 @@ def blocks(page: str) -> list[Block]:
             found.append(Block(stack[-1], text))
         parts.clear()
 
+    def pop() -> None:
+        nonlocal inline
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        inline -= tag in INLINE_TAGS
+
     while at < len(page):
         tag = _MARKUP.search(page, at)
-        if not tag:
+        if tag and tag[2]:
+            end = _tag_end(page, tag.end())
+        elif tag:
+            closing = "-->" if tag[0] == "<!--" else ">"
+            end = page.find(closing, tag.end())
+            end = len(page) if end < 0 else end + len(closing)
+        if not tag or end < 0:
             parts.append(page[at:])
             break
         parts.append(page[at : tag.start()])
-        at = tag.end()
+        at = end
         if not tag[2]:
             continue
-        name = tag[2].lower()
-        if name in RAW_TAGS and not tag[1]:
+        name, closes = tag[2].lower(), tag[1]
+        names = " ".join(x.lower() for m in _NAMES.findall(page, tag.end(), end) for x in m if x) if not closes and end - tag.end() > 1 else ""
+        if name in RAW_TAGS and not closes:
             end_block()
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-        elif name not in INLINE_TAGS:
+        elif name not in INLINE_TAGS or (opened[name] if closes else inline or _marks_noise(names)):
             end_block()
-            if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
-                if depth:
-                    del stack[depth:]
+            if closes:
+                if opened[name]:
+                    while stack[-1].tag != name:
+                        pop()
+                    pop()
             elif name not in VOID_TAGS:
                 if stack[-1].tag in SIBLINGS.get(name, ()):
-                    stack.pop()
-                stack.append(_child(stack[-1], name, tag[3]))
+                    pop()
+                stack.append(_child(stack[-1], name, names))
                 elements.append(stack[-1])
+                opened[name] += 1
+                inline += name in INLINE_TAGS
     end_block()
     if any(e.suspect for e in elements):
         _judge(elements, found)
@@ -129,21 +181,34 @@ def blocks(page: str) -> list[Block]:
 def main_text(page: str | None, dull: frozenset[int] = frozenset()) -> str:
     """The article's blocks joined by one space.
 
-    Noise elements go. Text outside an article element counts only if the page has none, and
-    then without the site's ``dull`` branches (checksums of their styles). Should all that is
-    left be dull, as on a site of copies, it stays.
+    Noise elements go. Of the rest, article elements are the article if they hold most of the
+    text that the site's ``dull`` branches (checksums of their styles) leave; otherwise they are
+    teasers, and the text around them is the article, without the dull branches. All of this
+    happens within the main element if that holds most of the text, and what stands there
+    beside article elements stays with them. Should all that is left be dull, as on a site of
+    copies, it stays.
     """
     left = [b for b in blocks(page or "") if not b.element.noise]
-    kept = [b for b in left if b.element.article] or [b for b in left if zlib.crc32(b.element.style.encode()) not in dull]
+    size = lambda some: sum(len(b.text) for b in some)
+    telling = [b for b in left if b.element.main or b.element.article or b.element.style not in dull]
+    framed = [b for b in left if b.element.main]
+    whole = 2 * size(framed) >= size(telling) and bool(framed)
+    inside = framed if whole else telling
+    articles = [b for b in inside if b.element.article]
+    if 2 * size(articles) < size(inside):
+        kept = [b for b in inside if not b.element.article]
+    else:
+        kept = inside if whole else articles
     return " ".join(b.text for b in kept or left)
 
 
-def dull_branches(pages: DataFrame, *, min_pages: int = 8, most_shared: float = 0.5) -> DataFrame:
+def dull_branches(pages: DataFrame, *, min_pages: int = 8, least_bits: float = 1.0) -> DataFrame:
     """Per ``host`` the checksums of styles whose branches carry little information: ``dull``.
 
-    A text on n of the m pages that have the branch is shared by n / m of them. A branch is dull
-    if that share, averaged over all places of its texts, is over ``most_shared``, however many
-    pages the site has. Branches on fewer than ``min_pages`` pages are not judged.
+    A branch's importance is an entropy in bits: how much its texts vary over the pages that
+    have it, plus how much the number of its blocks does. Texts that are the same everywhere
+    add 0, ten equally common ones 3.3, however many pages the site has. Branches below
+    ``least_bits`` are dull; those on fewer than ``min_pages`` pages are not judged.
     """
     def list_blocks(batches):
         for b in batches:
@@ -155,33 +220,38 @@ def dull_branches(pages: DataFrame, *, min_pages: int = 8, most_shared: float =
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))], ["host", "style", "text"])
 
     texts = pages.select("host", "html").mapInArrow(list_blocks, "host string, style long, text long").groupBy("host", "style", "text").agg(F.count(F.lit(1)).alias("n"))
-    branches = texts.groupBy("host", "style").agg(
-        F.max(F.when(F.col("text") == -1, F.col("n"))).alias("m"),
-        (F.sum(F.when(F.col("text") != -1, F.col("n").cast("double") * F.col("n"))) / F.sum(F.when(F.col("text") != -1, F.col("n")))).alias("sharing"),
+    # Rows of one branch: text -1 counts its pages, lower ones count pages by their number of blocks.
+    n, text = F.col("n").cast("double"), F.col("text")
+    entropy = lambda rows: F.log2(F.first("m")) - F.sum(F.when(rows, n * F.log2(n))) / F.sum(F.when(rows, n))
+    pages_with = F.max(F.when(text == -1, n)).over(Window.partitionBy("host", "style"))
+    branches = texts.withColumn("m", pages_with).groupBy("host", "style").agg(
+        F.first("m").alias("m"), (entropy(text >= 0) + entropy(text < -1)).alias("bits"),
     )
-    return branches.filter((F.col("m") >= min_pages) & (F.col("sharing") > most_shared * F.col("m"))).groupBy("host").agg(F.collect_list("style").alias("dull"))
+    return branches.filter((F.col("m") >= min_pages) & (F.col("bits") < least_bits)).groupBy("host").agg(F.collect_list("style").alias("dull"))
 
 
 def _branches(page: str | None) -> set[tuple[int, int]]:
-    """A page's distinct branches (text -1) and their texts, as checksums; noise and articles need no judging."""
-    out = set()
-    for b in blocks(page or ""):
-        if not b.element.noise and not b.element.article:
-            style = zlib.crc32(b.element.style.encode())
-            out |= {(style, -1), (style, zlib.crc32(b.text.encode()))}
-    return out
+    """A page's distinct branches (text -1), their numbers of blocks (below -1) and texts (checksums); noise and articles need no judging."""
+    telling = [b for b in blocks(page or "") if not b.element.noise and not b.element.main and not b.element.article]
+    many = Counter(b.element.style for b in telling)
+    return {(b.element.style, zlib.crc32(b.text.encode())) for b in telling} | {(s, -1) for s in many} | {(s, -1 - n) for s, n in many.items()}
 
 
 def extracted_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url", html_column: str = "html", salts: int = 64) -> DataFrame:
     """Per page its id, url, main ``text`` (empty if none) and ``n_chars``.
 
-    Null html is empty; pages with a null url form one site. The sites' dull branches join on
-    host and a salt, so a site that holds most pages is spread over many tasks.
+    Null html is empty; pages with a null url form one site. The sites' dull branches are
+    broadcast while they are few. Beyond that they join on host and a salt, so a site that
+    holds most pages is spread over many tasks.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html")).withColumn("host", host)
-    dull = dull_branches(rows).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    known = rows.withColumn("salt", F.pmod(F.xxhash64("id", "url"), F.lit(salts)).cast("int")).join(dull, ["host", "salt"], "left").select("id", "url", "html", "dull")
+    dull = settled(dull_branches(rows))
+    if (dull.agg(F.sum(F.size("dull") * 8 + F.octet_length("host") + 32)).first()[0] or 0) <= BROADCAST_BYTES:
+        known = rows.join(F.broadcast(dull), "host", "left").select("id", "url", "html", "dull")
+    else:
+        salted = dull.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        known = rows.withColumn("salt", F.pmod(F.xxhash64("id", "url"), F.lit(salts)).cast("int")).join(salted, ["host", "salt"], "left").select("id", "url", "html", "dull")
 
     def extract(batches):
         for b in batches:

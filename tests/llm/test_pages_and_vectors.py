@@ -1,5 +1,7 @@
 """Page text on a made-up site, and nearest vectors against all inner products."""
 
+import time
+
 import numpy as np
 
 from gridcast.llm import neighbours, pages
@@ -30,6 +32,38 @@ def test_names_of_a_wrapper_do_not_remove_the_article():
     assert pages.main_text(f"<div>{text}</div>{related}") == "The story of the day, told at some length."
 
 
+def test_teasers_and_comments_do_not_replace_the_story():
+    story = "The story of the day, told at some length and to its very end."
+    for page, text in {
+        f"<div><p>{story}</p></div><article>One more</article><article>Another</article>": story,
+        f"<div>{story}</div><article><p>A reader writes</p></article>": story,
+        f"<article><h1>Head</h1><p>{story}</p><article>I disagree</article></article><p>Imprint</p>": f"Head {story}",
+        f"<main><h1>Head</h1><article>{story}</article></main><p>Imprint</p>": f"Head {story}",
+        f"<article><p>{story} <span class='ad'>Buy <span>it</span> now</span> More.</p></article>": f"{story} More.",
+        f"<article><div class='share-price-table'>12.5</div><p class='ad-hoc'>{story}</p><div class='share-buttons'>Tell</div></article>": f"12.5 {story}",
+        f"<div id=site-footer>Contact</div><p>{story}</p>": story,
+    }.items():
+        assert pages.main_text(page) == text
+
+
+def test_the_style_tree_decides_where_no_element_names_the_article(spark):
+    frame = "<div class='a'>Good morning</div><div class='b'><p>{}</p><p>{}</p></div><div class='c'>Weather: {}</div>"
+    html = lambda i: frame.format(f"News {i}", f"More of {i}", "mild" if i % 40 else "storm")
+    rows = [(i, "https://a.test/x", html(i)) for i in range(100)] + [(i, f"https://{i}.test/", html(i)) for i in range(100, 103)]
+    found = {r.page_id: r.text for r in pages.extracted_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"News {i} More of {i}" for i in range(100))
+    assert all(found[i].startswith("Good morning News") for i in range(100, 103))
+    assert pages.extracted_text(spark.createDataFrame([], "page_id long, url string, html string, host int, dull int")).count() == 0
+
+
+def test_long_broken_markup_takes_time_in_proportion():
+    for part in ('<a "', "<div>", "<p></x>", "<span class=ad>", "<!--", "<a '>", '<b "> <i \'> ', "&lt"):
+        page = part * (1_000_000 // len(part))
+        began = time.process_time()
+        pages.main_text(page)
+        assert time.process_time() - began < 10, part
+
+
 def test_headings_that_recur_on_a_site_stay(spark):
     headings = [f"Part {k}" for k in range(10)]
     article = lambda i: f"<article><h2>Examples</h2><p>Text {i}</p></article>"
