@@ -92,8 +92,8 @@ def _child(parent: Element, tag: str, names: str) -> Element:
 def _judge(elements: list[Element], found: list[Block]) -> None:
     """Mark suspects and all inside them as noise, but not wrappers of the page's article.
 
-    Those hold the main element, the only article element or over half of the text. Parents
-    come before their children.
+    Those hold the main element or the only article element or, where there is neither, over
+    half of the text. Parents come before their children.
     """
     for b in found:
         b.element.size += len(b.text)
@@ -105,7 +105,7 @@ def _judge(elements: list[Element], found: list[Block]) -> None:
         wrappers.add(e)
         e = e.parent
     for e in reversed(inside):
-        e.suspect = e.suspect and e not in wrappers and 2 * e.size <= total
+        e.suspect = e.suspect and e not in wrappers and (bool(wrappers) or 2 * e.size <= total)
         if e.parent and not e.suspect:
             e.parent.size += e.size
     for e in elements:

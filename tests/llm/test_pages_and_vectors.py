@@ -42,6 +42,7 @@ def test_teasers_and_comments_do_not_replace_the_story():
         f"<article><p>{story} <span class='ad'>Buy <span>it</span> now</span> More.</p></article>": f"{story} More.",
         f"<article><div class='share-price-table'>12.5</div><p class='ad-hoc'>{story}</p><div class='share-buttons'>Tell</div></article>": f"12.5 {story}",
         f"<div id=site-footer>Contact</div><p>{story}</p>": story,
+        f"<div class=ad>{story}</div><article><h1>Brief</h1><p>Brief.</p></article>": "Brief Brief.",
     }.items():
         assert pages.main_text(page) == text
 
