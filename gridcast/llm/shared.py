@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder in ``spark.checkpoint.dir``.
@@ -19,6 +21,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so lost executors cost no recomputation."""
+    """``df`` computed once and kept in the shared folder, so lost executors cost no recomputation.
+
+    The shuffle files it took are removed at once instead of with the session's next clean-up.
+    """
+    conf = df.sparkSession.conf
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    before = conf.get(REMOVE_SHUFFLES, "false")
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
