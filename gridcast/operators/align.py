@@ -100,6 +100,24 @@ def substation_prices(nodal_prices: DataFrame, metadata: DataFrame, names=None)
     return pairs.groupBy(H, S).agg(F.avg("lmp").alias("lmp"))
 
 
+def prices_of_one_substation(nodal_prices: DataFrame, metadata: DataFrame, name: str) -> DataFrame:
+    """Mean nodal price per hour over the named substation's distinct resource nodes, whatever its spellings."""
+    nodes = select_substations(metadata, [name]).select("ResourceNode").distinct()
+    rows = nodal_prices.where(F.col(H).isNotNull()).select(H, "ResourceNode", nan_to_null("lmp").alias("lmp"))
+    return rows.join(broadcast_if_bounded(nodes, source=metadata), "ResourceNode").groupBy(H).agg(F.avg("lmp").alias("lmp"))
+
+
+def single_substation_table(feeds, name: str, start, end) -> DataFrame:
+    """One substation's hourly totals with voltages and prices, joined on the hour alone.
+
+    Spellings of the name that differ in case keep rows of their own and share the price. Hours
+    with only a price have no substation.
+    """
+    totals = substation_actual_totals(feeds.readings, select_substations(feeds.metadata, [name]))
+    rows = actuals_with_voltages(totals, feeds.voltages, start, end)
+    return features_with_prices(rows, prices_of_one_substation(feeds.nodal_prices, feeds.metadata, name), on=[H])
+
+
 def features_with_prices(with_voltages: DataFrame, prices: DataFrame, on: Sequence[str] = (H, S)) -> DataFrame:
     """Full outer join of feature rows and prices; keys come from whichever side has them.
 

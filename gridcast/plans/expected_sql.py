@@ -149,6 +149,21 @@ SELECT h AS ts_hour_floor, Substation, sum(coalesce(report, metered)) AS generat
        count(report) AS from_reports, count(*) - count(report) AS from_meters
 FROM v JOIN stations USING (b) WHERE coalesce(report, metered) IS NOT NULL GROUP BY 1, 2"""
 
+
+def _settled_daily(days: int | None) -> str:
+    """Daily settled generation from what had arrived ``days`` days after the end of each day."""
+    sql = SETTLED_GENERATION_HOURLY
+    if days is not None:
+        for table, arrived, day in (("meter_readings", "received_at", "ts"), ("report_publications", "published_at", "dispatch_date")):
+            sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE {arrived} < CAST({day} AS DATE) + {days + 1})")
+    return f"SELECT Substation, CAST(ts_hour_floor AS DATE) AS day, count(*) AS hours, sum(generation) AS generation FROM ({sql}) GROUP BY 1, 2"
+
+
+SETTLEMENT_CONVERGENCE = f"WITH final AS ({_settled_daily(None)})\n" + " UNION ALL ".join(
+    f"""SELECT f.Substation, f.day, {d} AS horizon_days, coalesce(k.hours, 0) AS hours, k.generation, f.generation AS final_generation
+FROM final f LEFT JOIN ({_settled_daily(d)}) k ON f.Substation = k.Substation AND f.day = k.day""" for d in (1, 3, 7, 30)
+)
+
 REPORT_SUBSTATION_TOTALS = _with(MAPS, f"rep AS ({UNPIVOT_DAILY_REPORTS})") + """
 SELECT r.dispatch_date AS ts_hour_floor, m.Substation,
        coalesce(sum(r.actual), 0.0) AS actuals_substation_total
@@ -231,6 +246,16 @@ FROM spine s LEFT JOIN volts v ON s.ts_hour_floor = v.ts_hour_floor"""
 
 ACTUALS_WITH_VOLTAGES = _with(SPAN, MAPS, TOTALS, VOLTS, AWV) + "SELECT * FROM awv"
 FEATURES_WITH_PRICES = _with(SPAN, MAPS, TOTALS, VOLTS, NODE_MAP, PRICES, AWV, FWP) + "SELECT * FROM fwp"
+SINGLE_SUBSTATION_TABLE = _with(
+    SPAN, MAPS, TOTALS, VOLTS, AWV,
+    f"""own AS (SELECT {_key('Substation')} AS name FROM totals GROUP BY Substation
+          ORDER BY sum(actuals_substation_total) DESC, Substation LIMIT 1)""",
+    f"nodes AS (SELECT DISTINCT ResourceNode FROM unit_metadata, own WHERE {_key('Substation')} = name)",
+    f"prices AS (SELECT {_HF} AS ts_hour_floor, avg({_nn('lmp')}) AS lmp FROM nodal_prices JOIN nodes USING (ResourceNode) WHERE ts IS NOT NULL GROUP BY 1)",
+    f"mine AS (SELECT awv.* FROM awv, own WHERE {_key('Substation')} = name)",
+) + """
+SELECT coalesce(a.ts_hour_floor, p.ts_hour_floor) AS ts_hour_floor, a.Substation, a.actuals_substation_total, a.voltage, p.lmp
+FROM mine a FULL JOIN prices p ON a.ts_hour_floor = p.ts_hour_floor"""
 FEATURES_WITH_RENEW = _with(SPAN, MAPS, TOTALS, RENEW_TOTALS, VOLTS, NODE_MAP, PRICES, AWV, FWP, FWR) + "SELECT * FROM fwr"
 
 ZONAL_DEMAND_ATTACHED = _with(MAPS, TOTALS, ZMAP, ZD) + """

@@ -25,7 +25,7 @@ from gridcast.columns import FEATURES, H, S, TARGET
 from gridcast.functions.time import ceil_hour, to_ntz_value
 from gridcast.functions.values import nan_to_null
 from gridcast.models import day_ahead, forest, gaps, group_forest, ranges, reconcile
-from gridcast.operators import align, analytics, carry, cleaning, leads, merge, quality, reshape, rollup, scope, selection, shifts, similarity
+from gridcast.operators import align, analytics, carry, cleaning, leads, merge, quality, reshape, rollup, scope, selection, settlement, shifts, similarity
 from gridcast.plans.params import Span, default_validation_start, resolve_span
 from gridcast.session import fresh_dir
 from gridcast.sources import feeds as loaders
@@ -179,6 +179,12 @@ def settled_generation_hourly(spark: SparkSession, source_dir: str, output: str
     return spark.read.parquet(output)
 
 
+def settlement_convergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each substation's daily generation as known 1, 3, 7 and 30 days later, beside the final figure."""
+    publications = _raw(spark, source_dir, "report_publications")
+    return settlement.settlement_convergence(publications, _raw(spark, source_dir, "meter_readings"), _metadata(spark, source_dir))
+
+
 def report_substation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly generation per substation from the daily reports."""
     return rollup.report_substation_totals(unpivot_daily_reports(spark, source_dir), _metadata(spark, source_dir))
@@ -335,6 +341,26 @@ def feature_table_all_measures(spark: SparkSession, source_dir: str, start=None,
     return spark.read.parquet(output)
 
 
+def single_substation_table(
+    spark: SparkSession, source_dir: str, name: str | None = None, start=None, end=None,
+    target: str = TARGET, output: str | None = None, best_feature_output: str | None = None,
+) -> DataFrame:
+    """One substation's hourly totals, voltages and prices, by default of the one with the most energy.
+
+    The column most correlated with ``target`` is written to ``best_feature_output``.
+    """
+    span = _span(spark, source_dir, start, end)
+    if name is None:
+        top = top_substations_by_energy(spark, source_dir, 1).first()
+        name = top and top[S]
+    output = output or fresh_dir(spark, "single_substation")
+    align.single_substation_table(load_grid_feeds(spark, source_dir), name, span.start, span.end).write.mode("overwrite").parquet(output)
+    table = spark.read.parquet(output)
+    best = selection.find_max_corr(table, target)
+    best.write.mode("overwrite").parquet(best_feature_output or fresh_dir(spark, "best_feature"))
+    return table
+
+
 def actuals_asof_voltages(spark: SparkSession, source_dir: str, max_age: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Substation-hour totals with the latest usable voltage of the last hours, however old up to ``max_age``."""
     volts = loaders.load_voltage_feed(spark, _path(source_dir, "voltage_readings"), keep_ts=True)

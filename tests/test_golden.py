@@ -233,3 +233,16 @@ def test_gaps_and_delays_count_wall_clock_hours_across_a_clock_change(spark):
     )
     late = quality.late_readings_by_day(readings).first()
     assert late["max_delay_hours"] == 48.0 and late["late_readings"] == 1
+
+
+def test_one_substation_shares_prices_between_spellings(spark, metadata):
+    more = spark.createDataFrame([(7, "B7", "R2", "a", 1.0, "GAS", "Z1")], META_SCHEMA)
+    readings = spark.createDataFrame([(1, h(0), "B1", 3.0, h(0)), (2, h(0), "B7", 4.0, h(0)), (3, h(1), "B3", 5.0, h(1))],
+                                     f"meter_id long, {H} timestamp_ntz, BidMapping string, actual double, received_at timestamp_ntz")
+    volts = spark.createDataFrame([(h(0), "A", 345.0)], f"{H} timestamp_ntz, {S} string, voltage double")
+    prices = spark.createDataFrame([(h(0), "R1", 10.0), (h(0), "R2", 20.0), (h(1), "R4", 7.0), (h(2), "R3", None)],
+                                   f"{H} timestamp_ntz, ResourceNode string, lmp double")
+    feeds = GridFeeds(readings=readings, metadata=metadata.unionByName(more), voltages=volts, nodal_prices=prices, renew=None, zonal_demand=None, zonal_prices=None)
+    for name in ("A", "a"):
+        found = {tuple(r) for r in align.single_substation_table(feeds, name, h(0), h(2)).collect()}
+        assert found == {(h(0), "A", 3.0, 345.0, 15.0), (h(0), "a", 4.0, None, 15.0), (h(2), None, None, None, None)}

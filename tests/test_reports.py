@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.time import ceil_hour
 from gridcast.models import day_ahead
 from gridcast.models.forest import ForestSpec, fit_forest, walk_forward
-from gridcast.operators import align, analytics, quality, reshape, rollup
+from gridcast.operators import align, analytics, quality, reshape, rollup, settlement
 from gridcast.plans import jobs
 from gridcast.sources.tables import load_grid_feeds
 from tests.support import data_dir
@@ -141,3 +141,18 @@ def test_csv_numbers_that_do_not_parse_fail_without_ansi_mode_too(spark, tmp_pat
             jobs.preprocess_csv_reports(spark, str(tmp_path / "bad.csv"))
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_a_later_arrival_leaves_earlier_horizons_alone(spark):
+    day, units = dt.timedelta(days=1), spark.createDataFrame([("P", "a")], "BidMapping string, Substation string")
+    columns = "meter_id long, BidMapping string, ts timestamp_ntz, actual double, received_at timestamp_ntz"
+    meters = [(1, "P", DAY, 1.0, DAY), (1, "P", DAY, 2.0, DAY + 2 * day), (2, "P", DAY, 4.0, DAY + 8 * day), (3, "P", DAY, 8.0, None)]
+    meters = spark.createDataFrame(meters, columns)
+    reports = [(DAY + 10 * day, DAY.date().isoformat(), "P", *[3.0] * 24)]
+    schema = "published_at timestamp_ntz, dispatch_date string, settlement_point string, " + ", ".join(f"hour_{i} double" for i in range(24))
+    reports = spark.createDataFrame(reports, schema)
+    found = {r.horizon_days: tuple(r)[3:] for r in settlement.settlement_convergence(reports, meters, units).collect()}
+    # An arrival at the very end of a horizon is not known yet.
+    assert found == {1: (1, 1.0, 72.0), 3: (1, 2.0, 72.0), 7: (1, 2.0, 72.0), 30: (24, 72.0, 72.0)}
+    found = settlement.settlement_convergence(reports.limit(0), meters.where("meter_id = 2"), units, [1, 7, 8]).orderBy("horizon_days")
+    assert [tuple(r)[2:] for r in found.collect()] == [(1, 0, None, 4.0), (7, 0, None, 4.0), (8, 1, 4.0, 4.0)]
