@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.shared import settled
+
+#: Tables of rates up to this size in bytes are broadcast.
+BROADCAST_BYTES = 8 << 20
+
 
 def uniform(key: Column, seed: int) -> Column:
     """A number in [0, 1) that depends on nothing but the key and the seed."""
@@ -59,10 +64,14 @@ def mixed_by_source(
     times. Columns stay as they are; a null source is a source of its own, documents with a
     null or repeated id share one draw.
 
-    The rates join on source and salt, so a source that holds most rows is split over
-    ``salts`` keys where the table of rates is too large for Spark to broadcast.
+    The rates are broadcast, so texts are shuffled only once, to be dealt out. A table of rates
+    too large for that joins on source and salt: a source that holds most rows is then split
+    over ``salts`` keys.
     """
-    rates = repetition_rates(docs, weights, source_column=source_column, temperature=temperature, max_rate=max_rate)
+    rates = settled(repetition_rates(docs, weights, source_column=source_column, temperature=temperature, max_rate=max_rate))
+    size = rates.agg(F.sum(F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0)) + 64)).first()[0] or 0
+    small = size <= BROADCAST_BYTES
+    salts = 1 if small else salts
     rates = rates.select(
         F.struct("source").alias("__source"), "rate", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"),
     ).withColumnRenamed("rate", "__rate")
@@ -71,7 +80,7 @@ def mixed_by_source(
     copies = (
         row.withColumn("__source", F.struct(F.col("__row")[source_column].alias("source")))
         .withColumn("__salt", F.pmod(F.xxhash64(key), F.lit(salts)).cast("int"))
-        .join(rates, ["__source", "__salt"])
+        .join(F.broadcast(rates) if small else rates, ["__source", "__salt"])
         .withColumn("__copies", poisson_inverse(uniform(key, seed), F.col("__rate")))
         .filter("__copies > 0")
         .select("__row", F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy"))
