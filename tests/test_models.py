@@ -17,6 +17,14 @@ def test_numpy_tree_fits_a_step_exactly():
     assert np.allclose(group_forest.predict_tree(tree, x), y)
 
 
+def test_numpy_tree_splits_between_neighbouring_floats():
+    lower = np.nextafter(1.0, 2.0)
+    x = np.array([lower, np.nextafter(lower, 2.0)])[:, None]
+    y = np.array([1.0, 5.0])
+    tree = group_forest.fit_tree(x, y, np.random.default_rng(0), max_depth=3)
+    assert np.array_equal(group_forest.predict_tree(tree, x), y)
+
+
 @pytest.fixture(scope="module")
 def sf(spark):
     return data_dir("sf0.01")
