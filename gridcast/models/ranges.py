@@ -33,6 +33,16 @@ def leaf_values(model: PipelineModel, train: DataFrame, label: str = TARGET) ->
     return long.groupBy("tree", "leaf").agg(F.percentile_approx("value", places, 1000).alias("values"))
 
 
+def row_quantiles(values: np.ndarray, quantiles: Sequence[float]) -> np.ndarray:
+    """``quantiles`` of each row's numbers. Rows are taken together; only those with gaps go one by one."""
+    out = np.empty((len(values), len(quantiles)))
+    gaps = np.isnan(values).any(axis=1)
+    out[~gaps] = np.quantile(np.sort(values[~gaps], axis=1), quantiles, axis=1).T
+    if gaps.any():
+        out[gaps] = np.nanquantile(values[gaps], quantiles, axis=1).T
+    return out
+
+
 def _pooled_quantiles(model: PipelineModel, values: DataFrame, rows: DataFrame, quantiles: Sequence[float]) -> DataFrame:
     """``rows`` with ``quantiles`` of the values in all leaves that each falls into. Like the trees, every task holds them."""
     known = values.toArrow()
@@ -45,7 +55,7 @@ def _pooled_quantiles(model: PipelineModel, values: DataFrame, rows: DataFrame,
         for b in batches:
             leaves = b.column("leaves").flatten().to_numpy().reshape(b.num_rows, -1)
             pooled = sent.value[np.arange(leaves.shape[1]), leaves].reshape(b.num_rows, -1) if b.num_rows else np.zeros((0, 1))
-            found = pa.array(np.nanquantile(pooled, quantiles, axis=1).T.tolist(), pa.list_(pa.float64()))
+            found = pa.array(row_quantiles(pooled, quantiles).tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in (H, S, TARGET)), found], [H, S, TARGET, "quantiles"])
 
     scored = _leaves(model, rows).select(H, S, TARGET, "leaves")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.columns import TARGET
-from gridcast.models import forest, group_forest
+from gridcast.models import forest, group_forest, ranges
 from gridcast.plans import jobs
 from tests.support import data_dir
 
@@ -25,6 +25,13 @@ def test_numpy_tree_splits_between_neighbouring_floats():
     assert np.array_equal(group_forest.predict_tree(tree, x), y)
 
 
+def test_quantiles_of_many_rows_skip_gaps():
+    values = np.random.default_rng(1).normal(size=(50, 40))
+    values[::7, :5] = np.nan
+    places = [0.1, 0.5, 0.9]
+    assert np.array_equal(ranges.row_quantiles(values, places), np.nanquantile(values, places, axis=1).T)
+
+
 @pytest.fixture(scope="module")
 def sf(spark):
     return data_dir("sf0.01")
