@@ -1,8 +1,11 @@
 """Laws the operators obey whatever the data: row counts, conservation, invariance."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from gridcast.columns import H, S, TARGET
+from gridcast.functions.time import hour_floor
 from gridcast.operators import analytics, cleaning, reshape, rollup
 from gridcast.plans import jobs
 from gridcast.sources import feeds
@@ -98,3 +101,11 @@ def test_coverage_gaps_count_every_missing_cell(spark):
     assert (gaps.agg(F.sum("gap_hours")).first()[0] or 0) == missing
     assert cleaning.complete_rows(gaps).count() == gaps.count()
     assert gaps.where(F.col("gap_end") < F.col("gap_start")).count() == 0
+
+
+def test_hours_are_floored_by_arithmetic_alone(spark):
+    times = [None, dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2023, 3, 12, 2, 30), dt.datetime(1500, 2, 28, 5, 6, 7)]
+    rows = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz").withColumn("hour", hour_floor("ts"))
+    assert [r.hour for r in rows.collect()] == [t and t.replace(minute=0, second=0, microsecond=0) for t in times]
+    plan = rows.where(F.col("hour") > dt.datetime(2020, 1, 1))._jdf.queryExecution().optimizedPlan().toString()
+    assert "make_timestamp" not in plan
