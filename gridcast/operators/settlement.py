@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.columns import H, S
-from gridcast.operators.merge import latest_per_key
-from gridcast.operators.reshape import latest_reports, parse_dispatch_date, unpivot_hourly
-from gridcast.operators.rollup import settled_generation
+from gridcast.functions.time import add_hours, hour_floor
+from gridcast.functions.values import nan_to_null
+from gridcast.operators.joins import broadcast_if_bounded
+from gridcast.operators.reshape import parse_dispatch_date
+from gridcast.operators.rollup import mapped_stations
+from gridcast.sources.feeds import HOUR_COLUMNS
 
 HORIZONS = (1, 3, 7, 30)
 
 
-def _known(rows: DataFrame, arrived: str, day: Column, horizon: int | None) -> DataFrame:
-    """Rows that arrived within ``horizon`` days after the end of their day; all rows without a horizon."""
-    return rows if horizon is None else rows.where(F.col(arrived) < F.date_add(day, horizon + 1).cast("timestamp_ntz"))
+def _known_versions(value: Column, order: Column, arrived: str, day: Column, horizons: Sequence[int | None]) -> Column:
+    """An array of the latest ``value`` that arrived within each horizon after the end of ``day``; null without any."""
+    def by(horizon: int | None) -> Column:
+        return order if horizon is None else F.when(F.col(arrived) < F.date_add(day, horizon + 1).cast("timestamp_ntz"), order)
+
+    return F.array(*[F.max_by(value, by(h)) for h in horizons]).alias("known")
 
 
 def settlement_convergence(
@@ -28,24 +33,42 @@ def settlement_convergence(
 
     A version of a reading or report counts until its successor has arrived, so later rows never
     change the figures of an earlier horizon. ``hours`` counts the hours with a figure by then;
-    without any, ``generation`` is null. Each horizon settles the rows known by then on its own,
-    and only daily sums meet in the last shuffle.
+    without any, ``generation`` is null. The rules are those of ``rollup.settled_generation``. One
+    row holds the figures of all horizons, so readings are read and shuffled once.
     """
-    def daily(horizon: int | None) -> DataFrame:
-        reports = _known(publications, "published_at", parse_dispatch_date(F.col("dispatch_date")), horizon)
-        meters = latest_per_key(_known(readings, "received_at", F.to_date("ts"), horizon), ("meter_id", "ts"), "received_at")
-        hourly = settled_generation(unpivot_hourly(latest_reports(reports)), meters, metadata)
-        sums = hourly.groupBy(S, F.to_date(H).alias("day")).agg(F.count(F.lit(1)).alias("hours"), F.sum("generation").alias("generation"))
-        return sums.withColumn("horizon", F.lit(horizon).cast("int"))
-
-    def at(horizon: int | None, column: str) -> Column:
-        return F.max(F.when(F.col("horizon").eqNullSafe(F.lit(horizon)), F.col(column)))
-
-    by_then = F.array(*[
-        F.struct(F.lit(d).alias("horizon_days"), F.coalesce(at(d, "hours"), F.lit(0)).alias("hours"), at(d, "generation").alias("generation"))
-        for d in horizons
-    ])
-    days = reduce(DataFrame.unionByName, [daily(d) for d in (*horizons, None)]).groupBy(S, "day").agg(
-        by_then.alias("by_then"), at(None, "hours").alias("final_hours"), at(None, "generation").alias("final_generation"),
+    every = (*horizons, None)
+    each = range(len(every))
+    figures = lambda known, kind: [known(i).alias(f"{kind}_{i}") for i in each]
+    none = lambda i: F.lit(None).cast("double")
+
+    reading = F.struct("BidMapping", nan_to_null("actual").alias("value"))
+    latest = readings.groupBy("meter_id", "ts").agg(_known_versions(reading, F.struct("received_at"), "received_at", F.to_date("ts"), every))
+    # A restated reading may name another bid mapping.
+    mappings = F.array_distinct("known.BidMapping")
+    own = lambda i: F.when(F.col("known")[i]["BidMapping"] == F.col("BidMapping"), F.col("known")[i]["value"])
+    metered = latest.select(hour_floor("ts").alias(H), "known", F.explode(mappings).alias("BidMapping")).select(
+        "BidMapping", H, *figures(none, "report"), *figures(own, "metered"),
+    )
+
+    report = F.struct(*[nan_to_null(c).alias(c) for c in HOUR_COLUMNS])
+    day = parse_dispatch_date(F.col("dispatch_date"))
+    revised = publications.groupBy("settlement_point", "dispatch_date").agg(_known_versions(report, F.col("published_at"), "published_at", day, every))
+    hours = F.array(*[F.col(f"known.{c}") for c in HOUR_COLUMNS])
+    reported = revised.select(F.col("settlement_point").alias("BidMapping"), day.cast("timestamp_ntz").alias("day"), F.posexplode(hours).alias("hour", "values")).select(
+        "BidMapping", add_hours("day", F.col("hour")).alias(H), *figures(lambda i: F.col("values")[i], "report"), *figures(none, "metered"),
+    )
+
+    values = reported.unionByName(metered).where(F.col("BidMapping").isNotNull() & F.col(H).isNotNull()).groupBy("BidMapping", H).agg(
+        *[F.coalesce(F.max(f"report_{i}"), F.sum(f"metered_{i}")).alias(f"settled_{i}") for i in each],
+    )
+    hourly = values.join(broadcast_if_bounded(mapped_stations(metadata), source=metadata), "BidMapping").groupBy(H, S).agg(
+        *[F.sum(f"settled_{i}").alias(f"settled_{i}") for i in each],
+    )
+    days = hourly.groupBy(S, F.to_date(H).alias("day")).agg(
+        F.array(*[
+            F.struct(F.lit(h).alias("horizon_days"), F.count(f"settled_{i}").alias("hours"), F.sum(f"settled_{i}").alias("generation"))
+            for i, h in enumerate(horizons)
+        ]).alias("by_then"),
+        F.sum(f"settled_{each[-1]}").alias("final_generation"),
     )
-    return days.where("final_hours > 0").select(S, "day", F.inline("by_then"), "final_generation")
+    return days.where("final_generation is not null").select(S, "day", F.inline("by_then"), "final_generation")

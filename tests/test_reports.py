@@ -156,3 +156,18 @@ def test_a_later_arrival_leaves_earlier_horizons_alone(spark):
     assert found == {1: (1, 1.0, 72.0), 3: (1, 2.0, 72.0), 7: (1, 2.0, 72.0), 30: (24, 72.0, 72.0)}
     found = settlement.settlement_convergence(reports.limit(0), meters.where("meter_id = 2"), units, [1, 7, 8]).orderBy("horizon_days")
     assert [tuple(r)[2:] for r in found.collect()] == [(1, 0, None, 4.0), (7, 0, None, 4.0), (8, 1, 4.0, 4.0)]
+
+    # The readings and reports are shuffled once for all horizons.
+    plan = settlement.settlement_convergence(reports, meters, units)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 2 * 5 and plan.count("Union") == 1
+
+
+def test_a_restated_reading_moves_to_its_new_bid_mapping(spark):
+    day, units = dt.timedelta(days=1), spark.createDataFrame([("P", "a"), ("Q", "b")], "BidMapping string, Substation string")
+    columns = "meter_id long, BidMapping string, ts timestamp_ntz, actual double, received_at timestamp_ntz"
+    meters = spark.createDataFrame([(1, "P", DAY, 1.0, DAY), (1, "Q", DAY, 2.0, DAY + 5 * day), (2, "P", DAY, 4.0, DAY)], columns)
+    schema = "published_at timestamp_ntz, dispatch_date string, settlement_point string, " + ", ".join(f"hour_{i} double" for i in range(24))
+    found = settlement.settlement_convergence(spark.createDataFrame([], schema), meters, units, [1, 7]).collect()
+    assert {(r.Substation, r.horizon_days): tuple(r)[3:] for r in found} == {
+        ("A", 1): (1, 5.0, 4.0), ("A", 7): (1, 4.0, 4.0), ("B", 1): (0, None, 2.0), ("B", 7): (1, 2.0, 2.0),
+    }
