@@ -162,6 +162,15 @@ def test_nearest_day_curves_equal_those_of_a_full_search(spark):
             assert (r.neighbour, r.days) == (b, days) and r.distance == pytest.approx(far, abs=2e-9)
 
 
+def test_day_curves_of_many_substations_are_compared_together(monkeypatch):
+    calls, compare = [], similarity.warped_distance
+    monkeypatch.setattr(similarity, "warped_distance", lambda a, b: calls.append(len(a)) or compare(a, b))
+    curves, each = np.random.default_rng(4).random((50 * 7, 24)), np.arange(50)
+    found = similarity.nearest_in([f"S{i:02}" for i in each], curves, np.arange(50 * 7).reshape(50, 7), each, each, 5)
+    assert len(found) == 50 * 5
+    assert len(calls) < 50 and sum(calls) <= 7 * 50 * 49 // 2  # no pair twice
+
+
 def test_reconciled_levels_are_the_closest_that_add_up(spark):
     rng = np.random.default_rng(9)
     zones = ["A", "A", "A", "B", "C", "C"]
