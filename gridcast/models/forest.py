@@ -137,7 +137,10 @@ def grid_search(
     """
     spark = train.sparkSession
     vs = ntz(validation_start)
-    train = in_fixed_order(train).persist()
+    given = train.select("*").persist()  # counted and then dealt, but computed once
+    train = in_fixed_order(given).persist()
+    train.count()
+    given.unpersist()
     fit_rows, val_rows = train.where(F.col(H) < vs), train.where(F.col(H) >= vs)
     try:
         n_subs = train.select(S).distinct().count()
