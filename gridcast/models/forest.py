@@ -87,7 +87,11 @@ def fit_forest(train: DataFrame, spec: ForestSpec = ForestSpec()) -> PipelineMod
     """Fit the pooled forest on complete training rows."""
     ensure_checkpoint_dir(train.sparkSession)
     n_subs = train.select(S).distinct().count()
-    return forest_pipeline(spec, n_subs).fit(in_fixed_order(train))
+    rows = in_fixed_order(train).persist()  # every step of the pipeline passes over them
+    try:
+        return forest_pipeline(spec, n_subs).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_model(
@@ -172,7 +176,7 @@ def walk_forward(rows: DataFrame, start: dt.datetime, end: dt.datetime, folds: i
     """
     hours = max(0, (end - start) // dt.timedelta(hours=1))
     cutoffs = [start + dt.timedelta(hours=i * hours // (folds + 1)) for i in range(1, folds + 1)]
-    rows = in_fixed_order(rows.where((F.col(H) >= ntz(start)) & (F.col(H) <= ntz(end)))).persist()
+    rows = rows.where((F.col(H) >= ntz(start)) & (F.col(H) <= ntz(end))).persist()
 
     def score(i: int):
         train, test = rows.where(F.col(H) < ntz(cutoffs[i])), rows.where(F.col(H) >= ntz(cutoffs[i]))

@@ -6,9 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.columns import FEATURES
 from gridcast.functions.time import ceil_hour
 from gridcast.models import day_ahead
-from gridcast.models.forest import ForestSpec, fit_forest, walk_forward
+from gridcast.models.forest import ForestSpec, fit_forest, grid_search, walk_forward
 from gridcast.operators import align, analytics, quality, reshape, rollup, settlement
 from gridcast.plans import jobs
 from gridcast.sources.tables import load_grid_feeds
@@ -120,6 +121,23 @@ def test_a_backtest_tests_each_hour_once_and_allows_empty_folds(spark):
     assert found[0].rmse is None and found[0].baseline_rmse is None and found[3].rmse < found[3].baseline_rmse
 
 
+def test_training_rows_are_computed_once(spark):
+    features = [f"double(id % {n}) as {c}" for n, c in enumerate(FEATURES, 3)]
+    hours = spark.range(96).selectExpr(
+        "timestamp_ntz'2023-01-01 00:00:00' + make_dt_interval(0, int(id)) as ts_hour_floor", "'S' as Substation", *features, "double(id % 24) as actuals_substation_total",
+    )
+    for fit in (lambda rows: grid_search(rows, DAY + dt.timedelta(hours=70), ((2, 2), (3, 2))), lambda rows: walk_forward(rows, DAY, DAY + dt.timedelta(hours=95), 2, ForestSpec(2, 2))):
+        computed = spark.sparkContext.accumulator(0)
+
+        def counted(batches, computed=computed):
+            for b in batches:
+                computed.add(b.num_rows)
+                yield b
+
+        fit(hours.mapInArrow(counted, hours.schema))
+        assert computed.value == 96
+
+
 def test_report_names_survive_the_csv_round_trip(spark, tmp_path):
     names = ["", "two\nlines", 'quo"ted, name', " spaced ", None, "\\"]
     rows = [("2023-01-05", n, *[float(i)] * 24) for i, n in enumerate(names)]
