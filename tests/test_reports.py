@@ -90,6 +90,21 @@ def test_a_forecast_sees_nothing_of_the_last_24_hours(spark):
     assert a[:200] == b[:200] and a[200] != b[200]
 
 
+def test_day_ahead_rows_look_back_without_copying_totals(spark, capsys):
+    first = dt.datetime(2023, 1, 1)
+    known = [h for h in range(200) if h != 30]
+    totals = spark.createDataFrame([(first + dt.timedelta(hours=h), "A", float(h)) for h in known], "ts_hour_floor timestamp_ntz, Substation string, actuals_substation_total double")
+    renew = spark.createDataFrame([(first + dt.timedelta(hours=h), "A", h / 2) for h in (30, 50)], "ts_hour_floor timestamp_ntz, Substation string, renew_forecast_substation_total double")
+    rows = day_ahead.day_ahead_rows(totals, renew)
+    found = {int(r["actuals_substation_total"]): tuple(r[c] for c in day_ahead.INPUTS[:4]) for r in rows.collect()}
+    renewed = {30: 15.0, 50: 25.0}
+    assert found == {
+        h: (h - 24.0, h - 168.0 if h - 168 in known else h - 24.0, renewed.get(h, 0.0), renewed.get(h - 24, 0.0)) for h in known if h - 24 in known
+    }
+    rows.explain()
+    assert "explode" not in capsys.readouterr().out
+
+
 def test_csv_reports_keep_names_and_refuse_bad_cells(spark, tmp_path):
     header = "note," + ",".join(map(str, reversed(range(24)))) + ",settlement_point,dispatch_date\n"
     cells = ",".join(["1.5"] * 23 + [""])  # made-up delivery: hour 0 is empty
