@@ -63,9 +63,11 @@ def write_partitioned(rows: DataFrame, path: str, part: str = DAY) -> None:
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key: the one with the greatest ``order``, nulls least (ties are equal rows)."""
-    others = [c for c in rows.columns if c not in key]
+    others = [c for c in rows.columns if c not in (*key, order)]
     best = F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(order))
-    return rows.groupBy(*key).agg(best.alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
+    # Apart from the other columns, ``order`` is shuffled a second time only if it is read afterwards.
+    latest = rows.groupBy(*key).agg(best.alias("_r"), F.max(order).alias(order))
+    return latest.select(*[F.col(c) if c in (*key, order) else F.col(f"_r.{c}").alias(c) for c in (*key, *[c for c in rows.columns if c not in key])])
 
 
 def upsert_latest_readings(spark: SparkSession, table_path: str, batch: DataFrame) -> None:

@@ -75,3 +75,11 @@ def test_replaying_a_half_written_batch_completes_the_readings(spark, path):
     merge.upsert_latest_readings(spark, path, batch.where("meter_id < 2"))
     merge.upsert_latest_readings(spark, path, batch)
     assert sorted((r[0], r[3]) for r in merge.current_readings(spark, path).collect()) == [(0, None), (1, 1), (2, 2), (3, 3)]
+
+
+def test_the_order_of_the_latest_rows_is_shuffled_once(spark, capsys):
+    rows = spark.sql("select id % 3 as k, id as v, if(id < 3, null, id) as at from range(9)")
+    latest = merge.latest_per_key(rows, ("k",), "at")
+    assert latest.columns == ["k", "v", "at"] and sorted(map(tuple, latest.collect())) == [(0, 6, 6), (1, 7, 7), (2, 8, 8)]
+    latest.select("k", "v").explain()
+    assert "max(" not in capsys.readouterr().out
